@@ -68,3 +68,22 @@ def complaints_consolidate(spark, data_dir: str) -> DataFrame:
     from tierflow.sources.layers import read_table
 
     return consolidate_complaints(read_table(spark, data_dir, "complaint_rows"))
+
+
+#: Client counts that can exceed the integer range are read as long.
+LONG_COUNT_COLUMNS = COUNT_COLUMNS[4:]
+
+
+def positional_complaints(text: DataFrame) -> DataFrame:
+    """Complaint fields bound by position as text, typed: a numeric cell that,
+    after trimming spaces, is not a plain integer literal in range becomes NULL
+    and the row keeps its other values; text cells are unchanged."""
+    def integer(c: str, dtype: str) -> Column:
+        v = F.trim(F.col(c))
+        return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast(dtype)).alias(c)
+
+    return text.select(
+        integer("ano", "int"), *[F.col(c) for c in TEXT_COLUMNS], F.col("indice"),
+        *[integer(c, "int") for c in COUNT_COLUMNS[:4]],
+        *[integer(c, "long") for c in LONG_COUNT_COLUMNS],
+    )
