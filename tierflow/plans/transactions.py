@@ -426,3 +426,199 @@ def daily_summary(txn: DataFrame) -> DataFrame:
                                              exact_sum("amount").alias("total_amount"),
                                              exact_avg("amount").alias("avg_amount"))
 
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names); the tests compare each report with its statement.
+
+_R_2024 = """WITH r AS (
+  SELECT DISTINCT id, name, amount, transaction_date, category, subcategory, customer_id, product_id,
+         quantity, unit_price
+  FROM txn_records WHERE transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31')"""
+_R_ALL = """WITH r AS (
+  SELECT DISTINCT id, name, amount, transaction_date, category, subcategory, customer_id, product_id,
+         quantity, unit_price FROM txn_records)"""
+_SCORE = """100.0 * ((id IS NOT NULL)::INT + (name IS NOT NULL)::INT + (amount IS NOT NULL)::INT
+  + (transaction_date IS NOT NULL)::INT + (category IS NOT NULL)::INT + (subcategory IS NOT NULL)::INT
+  + (customer_id IS NOT NULL)::INT + (product_id IS NOT NULL)::INT + (quantity IS NOT NULL)::INT
+  + (unit_price IS NOT NULL)::INT) / 10"""
+_SUM = "CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE)"
+
+AMOUNT_BANDS_SQL = _R_2024 + """
+SELECT id, amount,
+  CASE WHEN amount < 50 THEN 'Micro' WHEN amount < 200 THEN 'Pequeno' WHEN amount < 500 THEN 'Médio'
+       WHEN amount < 1000 THEN 'Grande' ELSE 'Premium' END AS amount_category,
+  CASE WHEN amount < 0 THEN 'NEGATIVE_AMOUNT' WHEN amount = 0 THEN 'ZERO_AMOUNT' ELSE 'VALID_AMOUNT' END
+    AS amount_validation
+FROM r"""
+
+CALENDAR_ENRICHMENT_SQL = """
+SELECT id, transaction_date, landed_at, CAST(dayofweek(transaction_date) AS INTEGER) AS day_of_week,
+  CAST(weekofyear(transaction_date) AS INTEGER) AS week_of_year, CAST(quarter(transaction_date) AS INTEGER) AS quarter,
+  CASE WHEN month(transaction_date) IN (12, 1, 2) THEN 'Verão' WHEN month(transaction_date) IN (3, 4, 5) THEN 'Outono'
+       WHEN month(transaction_date) IN (6, 7, 8) THEN 'Inverno' ELSE 'Primavera' END AS season,
+  CASE WHEN dayofweek(transaction_date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS weekend_indicator,
+  CASE WHEN hour(landed_at) BETWEEN 6 AND 11 THEN 'Manhã' WHEN hour(landed_at) BETWEEN 12 AND 17 THEN 'Tarde'
+       WHEN hour(landed_at) BETWEEN 18 AND 23 THEN 'Noite' ELSE 'Madrugada' END AS time_period
+FROM txn_records WHERE transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'"""
+
+TRANSACTION_VALIDATION_SQL = """
+SELECT source_file, id, amount, transaction_date, """ + _SCORE + """ AS data_quality_score,
+  list_filter([CASE WHEN amount < 0 THEN 'NEGATIVE_AMOUNT' END,
+               CASE WHEN transaction_date > DATE '2025-01-31' THEN 'FUTURE_DATE' END,
+               CASE WHEN id IS NULL THEN 'MISSING_ID' END], lambda x: x IS NOT NULL) AS error_flags,
+  CASE WHEN amount < 0 OR transaction_date > DATE '2025-01-31' OR id IS NULL THEN 'INVALID' ELSE 'VALID' END
+    AS validation_status
+FROM txn_records"""
+
+DEDUPE_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM txn_records"
+
+PRODUCT_POPULARITY_SQL = _R_ALL + """, c AS (SELECT product_id, count(*) AS transaction_count FROM r GROUP BY product_id)
+SELECT product_id, transaction_count, CAST(dense_rank() OVER (ORDER BY transaction_count DESC) AS INTEGER)
+  AS popularity_rank FROM c"""
+
+_CATEGORY_ORDER = ("amount DESC NULLS LAST, id ASC NULLS LAST, name ASC NULLS LAST, transaction_date ASC NULLS LAST, "
+                   "category ASC NULLS LAST, subcategory ASC NULLS LAST, customer_id ASC NULLS LAST, "
+                   "product_id ASC NULLS LAST, quantity ASC NULLS LAST, unit_price ASC NULLS LAST")
+_CUSTOMER_ORDER = ("transaction_date ASC NULLS LAST, id ASC NULLS LAST, name ASC NULLS LAST, amount ASC NULLS LAST, "
+                   "category ASC NULLS LAST, subcategory ASC NULLS LAST, customer_id ASC NULLS LAST, "
+                   "product_id ASC NULLS LAST, quantity ASC NULLS LAST, unit_price ASC NULLS LAST")
+
+TRANSACTION_WINDOW_METRICS_SQL = _R_2024 + f"""
+SELECT id, name, amount, transaction_date, category, subcategory, customer_id, product_id, quantity, unit_price,
+  CAST(row_number() OVER (PARTITION BY category ORDER BY {_CATEGORY_ORDER}) AS INTEGER) AS category_rank,
+  CASE WHEN count(*) OVER (PARTITION BY category) = 1 THEN 0.0
+       ELSE (rank() OVER (PARTITION BY category ORDER BY amount ASC NULLS LAST) - 1)
+            / (count(*) OVER (PARTITION BY category) - 1) END AS category_percentile,
+  avg(amount) OVER (PARTITION BY customer_id ORDER BY {_CUSTOMER_ORDER}
+                    ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg_7d,
+  amount - avg(amount) OVER (PARTITION BY category) AS amount_vs_category_avg,
+  count(*) OVER (PARTITION BY customer_id) AS customer_transaction_count,
+  sum(amount) OVER (PARTITION BY customer_id ORDER BY {_CUSTOMER_ORDER}
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS customer_cumulative_amount
+FROM r"""
+
+_PROFILES = _R_2024 + """, p AS (
+  SELECT customer_id, count(*) AS transaction_frequency, """ + _SUM + """ AS total_spent,
+    avg(amount) AS avg_transaction_value, min(transaction_date) AS first_transaction_date,
+    max(transaction_date) AS last_transaction_date
+  FROM r GROUP BY customer_id),
+seg AS (
+  SELECT *, CASE WHEN transaction_frequency >= 10 AND total_spent >= 1000 THEN 'Champions'
+                 WHEN transaction_frequency >= 5 AND total_spent >= 500 THEN 'Loyal Customers'
+                 WHEN transaction_frequency >= 3 AND total_spent >= 200 THEN 'Potential Loyalists'
+                 WHEN transaction_frequency >= 2 THEN 'New Customers' ELSE 'At Risk' END AS customer_segment,
+    CAST(ntile(5) OVER (ORDER BY total_spent DESC NULLS LAST, customer_id ASC NULLS LAST) AS INTEGER) AS value_quintile
+  FROM p)"""
+
+CUSTOMER_SEGMENTS_SQL = _PROFILES + """
+SELECT customer_id, transaction_frequency, total_spent, avg_transaction_value, first_transaction_date,
+  last_transaction_date, customer_segment, value_quintile FROM seg"""
+
+ATTACH_CUSTOMER_SEGMENTS_SQL = _PROFILES + """
+SELECT r.id, r.name, r.amount, r.transaction_date, r.category, r.subcategory, r.customer_id, r.product_id, r.quantity,
+  r.unit_price, seg.customer_segment, seg.value_quintile, seg.transaction_frequency, seg.total_spent,
+  seg.avg_transaction_value
+FROM r LEFT JOIN seg ON r.customer_id = seg.customer_id"""
+
+CATEGORY_QUARTILES_SQL = _R_2024 + """
+SELECT category, count(amount) AS n, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3,
+  quantile_cont(amount, 0.75) - quantile_cont(amount, 0.25) AS iqr
+FROM r GROUP BY category"""
+
+_ANOMALIES = _R_2024 + """, s AS (
+  SELECT category, avg(amount) AS mean, stddev_samp(amount) AS sd, quantile_cont(amount, 0.25) AS q1,
+         quantile_cont(amount, 0.75) AS q3 FROM r GROUP BY category),
+a AS (
+  SELECT r.*, CASE WHEN s.sd <> 0 AND r.amount IS NOT NULL THEN (r.amount - s.mean) / s.sd END AS amount_z_score,
+         s.q1, s.q3, s.q3 - s.q1 AS iqr
+  FROM r JOIN s ON r.category IS NOT DISTINCT FROM s.category),
+f AS (
+  SELECT *, CASE WHEN amount < q1 - 1.5 * iqr OR amount > q3 + 1.5 * iqr THEN 'IQR_OUTLIER'
+                 WHEN abs(amount_z_score) > 3 THEN 'Z_SCORE_OUTLIER'
+                 WHEN abs(amount_z_score) > 2 THEN 'POTENTIAL_OUTLIER' ELSE 'NORMAL' END AS anomaly_flag
+  FROM a)"""
+
+TRANSACTION_ANOMALIES_SQL = _ANOMALIES + """
+SELECT id, name, amount, transaction_date, category, subcategory, customer_id, product_id, quantity, unit_price,
+  amount_z_score, q1, q3, iqr, anomaly_flag FROM f"""
+
+ANOMALY_SUMMARY_SQL = _ANOMALIES + """
+SELECT category, anomaly_flag, count(*) AS record_count,
+  CAST(round(avg(CAST(amount AS DECIMAL(38,10))), 2) AS DOUBLE) AS avg_amount,
+  CAST(round(avg(CAST(abs(amount_z_score) AS DECIMAL(38,10))), 2) AS DOUBLE) AS avg_z_score
+FROM f GROUP BY category, anomaly_flag"""
+
+DAILY_CATEGORY_SUMMARY_SQL = _R_2024 + """, s AS (SELECT *, """ + _SCORE + """ AS score FROM r)
+SELECT transaction_date, category, count(*) AS transaction_count, """ + _SUM + """ AS total_amount,
+  avg(amount) AS avg_amount, min(amount) AS min_amount, max(amount) AS max_amount, stddev_samp(amount) AS amount_stddev,
+  count(DISTINCT customer_id) AS unique_customers, avg(score) AS avg_quality_score,
+  count(*) FILTER (WHERE score < 80) AS low_quality_records, 'DAILY_CATEGORY_SUMMARY' AS record_type,
+  TIMESTAMP '2025-01-31 00:00:00' AS delivery_timestamp
+FROM s GROUP BY transaction_date, category"""
+
+_WEEKLY = _R_2024 + """, w AS (
+  SELECT CAST(date_trunc('week', transaction_date) AS DATE) AS week_start, category,
+    """ + _SUM + """ AS weekly_amount, count(*) AS weekly_transactions
+  FROM r GROUP BY 1, 2)"""
+
+WEEKLY_TOTALS_SQL = _WEEKLY + " SELECT week_start, category, weekly_amount, weekly_transactions FROM w"
+
+WEEKLY_TRENDS_SQL = _WEEKLY + """, t AS (
+  SELECT *, lag(weekly_amount) OVER (PARTITION BY category ORDER BY week_start) AS prev_week_amount,
+    lag(weekly_transactions) OVER (PARTITION BY category ORDER BY week_start) AS prev_week_transactions FROM w)
+SELECT week_start, category, weekly_amount, weekly_transactions, prev_week_amount, prev_week_transactions,
+  CASE WHEN prev_week_amount > 0 THEN (weekly_amount - prev_week_amount) / prev_week_amount * 100 END
+    AS amount_growth_pct, 'WEEKLY_TRENDS' AS record_type FROM t"""
+
+TOP_PERFORMERS_SQL = _R_2024 + """, g AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS period_start, category, customer_id, product_id,
+    """ + _SUM + """ AS total_amount, count(*) AS transaction_count
+  FROM r GROUP BY 1, 2, 3, 4),
+k AS (SELECT *, row_number() OVER (PARTITION BY period_start, category
+        ORDER BY total_amount DESC NULLS LAST, customer_id ASC NULLS LAST, product_id ASC NULLS LAST) AS ranking FROM g)
+SELECT 'MONTHLY' AS period_type, period_start, category, customer_id, product_id, total_amount, transaction_count,
+  CAST(ranking AS INTEGER) AS ranking, 'TOP_PERFORMERS' AS record_type FROM k WHERE ranking <= 10"""
+
+QUALITY_REPORT_SQL = """WITH t AS (SELECT *, """ + _SCORE + """ AS score FROM txn_records),
+a AS (
+  SELECT source_file, count(*) AS total_records, count(id) AS id_complete, count(name) AS name_complete,
+    count(amount) AS amount_complete, count(transaction_date) AS date_complete,
+    count(*) FILTER (WHERE amount >= 0) AS valid_amounts,
+    count(*) FILTER (WHERE transaction_date <= DATE '2025-01-31') AS valid_dates,
+    avg(score) AS avg_quality_score, min(score) AS min_quality_score, max(score) AS max_quality_score,
+    min(landed_at) AS first_processed, max(landed_at) AS last_processed
+  FROM t GROUP BY source_file)
+SELECT 'TRUSTED' AS processing_layer, *,
+  round(id_complete * 100.0 / total_records, 2) AS id_completeness_pct,
+  round(name_complete * 100.0 / total_records, 2) AS name_completeness_pct,
+  round(amount_complete * 100.0 / total_records, 2) AS amount_completeness_pct,
+  round(date_complete * 100.0 / total_records, 2) AS date_completeness_pct,
+  round(valid_amounts * 100.0 / total_records, 2) AS amount_validity_pct,
+  round(valid_dates * 100.0 / total_records, 2) AS date_validity_pct
+FROM a"""
+
+PROCESSING_STATUS_SQL = """
+SELECT CAST(landed_at AS DATE) AS processing_date, 'TRUSTED' AS processing_layer, count(*) AS records_processed,
+  count(DISTINCT source_file) AS files_processed, avg(""" + _SCORE + """) AS avg_quality,
+  min(landed_at) AS first_processing, max(landed_at) AS last_processing
+FROM txn_records GROUP BY 1"""
+
+FILE_THROUGHPUT_SQL = """WITH g AS (
+  SELECT source_file, count(*) AS record_count, min(landed_at) AS start_time, max(landed_at) AS end_time
+  FROM txn_records GROUP BY source_file)
+SELECT source_file, record_count, start_time, end_time,
+  (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration_seconds,
+  round(record_count / ((epoch_us(end_time) - epoch_us(start_time)) / 1e6), 2) AS records_per_second
+FROM g WHERE end_time > start_time"""
+
+QUALITY_SCORE_STATS_SQL = _R_2024 + """, s AS (SELECT """ + _SCORE + """ AS score FROM r)
+SELECT avg(score) AS avg_quality, min(score) AS min_quality, max(score) AS max_quality FROM s"""
+
+CATEGORY_TOTALS_SQL = _R_2024 + """
+SELECT category, """ + _SUM + """ AS total_amount, count(*) AS transaction_count FROM r GROUP BY category"""
+
+DAILY_SUMMARY_SQL = _R_ALL + """
+SELECT transaction_date, count(*) AS transaction_count, """ + _SUM + """ AS total_amount, avg(amount) AS avg_amount
+FROM r WHERE transaction_date IS NOT NULL GROUP BY transaction_date"""
