@@ -29,24 +29,24 @@ def parse_int(c: Column | str, dtype: str = "int", clean: bool = True) -> Column
     return _guarded(c, _INT, dtype)
 
 
-def parse_int_point_zero(c: Column | str, dtype: str = "int") -> Column:
+def parse_int_point_zero(c: Column | str, dtype: str = "int", clean: bool = True) -> Column:
     """Digits, optionally followed by '.0' (``1990.0``), give that integer; else NULL."""
-    c = clean_text(c)
+    c = clean_text(c) if clean else _col(c)
     return F.when(c.rlike(r"^[0-9]+(\.0)?$"), F.regexp_replace(c, r"\.0$", "").try_cast(dtype))
 
 
-def parse_decimal(c: Column | str, dtype: str = "double") -> Column:
+def parse_decimal(c: Column | str, dtype: str = "double", clean: bool = True) -> Column:
     """A decimal number written with a point; anything else is NULL."""
-    c = clean_text(c)
+    c = clean_text(c) if clean else _col(c)
     return _guarded(c, _DECIMAL, dtype)
 
 
-def parse_locale_decimal(c: Column | str, dtype: str = "double") -> Column:
+def parse_locale_decimal(c: Column | str, dtype: str = "double", clean: bool = True) -> Column:
     """Decimal comma with thousands points: delete '.', turn ',' into '.', then parse.
 
     '1.234,56' gives 1234.56, '17,96' gives 17.96 and '4.5' gives 45.0.
     """
-    c = F.translate(F.replace(clean_text(c), F.lit("."), F.lit("")), ",", ".")
+    c = F.translate(F.replace(clean_text(c) if clean else _col(c), F.lit("."), F.lit("")), ",", ".")
     return _guarded(c, _DECIMAL, dtype)
 
 

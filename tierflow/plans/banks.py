@@ -25,13 +25,14 @@ BANK_COLUMNS = ["cnpj", "segmento", "nome", "nome_processed", "data_atualizacao"
 def stage_banks(registry: DataFrame) -> DataFrame:
     """Registry rows as trusted bank rows: canonical tax id, cleaned segment and
     name, the registry matching key, and the load time as update time."""
-    return registry.select(
+    cleaned = registry.select(
         canonical_id("cnpj", null_as=None).alias("cnpj"),
         clean_text("segmento").alias("segmento"),
         clean_text("nome").alias("nome"),
-        name_key_registry("nome").alias("nome_processed"),
         F.col("loaded_at").alias("data_atualizacao"),
     )
+    return cleaned.select("cnpj", "segmento", "nome", name_key_registry("nome").alias("nome_processed"),
+                          "data_atualizacao")
 
 
 def merge_banks(target: DataFrame | None, staged: DataFrame) -> DataFrame:
@@ -118,3 +119,45 @@ def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = No
     back = read_jdbc(spark, url, table)
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c)
                          for c in BANK_COLUMNS])
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables; the tests compare the jobs with them.
+
+_CLEAN = "CASE WHEN lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) IN ('', 'n.a.') THEN NULL " \
+         "ELSE regexp_replace({c}, '^\\s+|\\s+$', '', 'g') END"
+_DIGITS = "regexp_replace({c}, '[^0-9]', '', 'g')"
+_CANON = ("CASE WHEN {c} IS NULL THEN NULL WHEN regexp_replace(" + _DIGITS + ", '^0+', '') = '' THEN '0' "
+          "ELSE regexp_replace(" + _DIGITS + ", '^0+', '') END")
+_REGISTRY_KEY = ("nullif(trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+                 "upper(coalesce({c}, '')), '^BANCO\\b', ' '), '\\bLTDA\\b', ' ', 'g'), "
+                 "'[-\\s]*\\bPRUDENCIAL\\b', ' ', 'g'), '\\bS[.\\s/]*A\\b[.\\s/]*', ' ', 'g'), "
+                 "'[^A-Z0-9]+', ' ', 'g')), '')")
+
+_STAGED_BANKS = f"""WITH s AS (
+  SELECT {_CANON.format(c='cnpj')} AS cnpj, {_CLEAN.format(c='segmento')} AS segmento,
+         {_CLEAN.format(c='nome')} AS nome, loaded_at AS data_atualizacao FROM bank_registry),
+k AS (SELECT cnpj, segmento, nome, {_REGISTRY_KEY.format(c='nome')} AS nome_processed, data_atualizacao FROM s)"""
+
+BANK_REGISTRY_MERGE_SQL = _STAGED_BANKS + """,
+d AS (SELECT * FROM k WHERE cnpj IS NOT NULL AND segmento IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY cnpj, segmento
+              ORDER BY data_atualizacao DESC, nome DESC NULLS LAST, nome_processed DESC NULLS LAST) = 1)
+SELECT cnpj, segmento, nome, nome_processed, data_atualizacao FROM d
+UNION ALL
+SELECT cnpj, segmento, nome, nome_processed, data_atualizacao FROM k WHERE cnpj IS NULL OR segmento IS NULL"""
+
+INSERT_IF_ABSENT_BANKS_SQL = _STAGED_BANKS + """
+SELECT cnpj, segmento, nome, data_atualizacao FROM k WHERE cnpj IS NOT NULL AND segmento IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY cnpj, segmento ORDER BY data_atualizacao, nome NULLS FIRST) = 1"""
+
+BANK_ROWS_SINCE_SQL = """
+SELECT * FROM bank_registry WHERE loaded_at > coalesce(
+  (SELECT max(loaded_at) FROM bank_registry WHERE loaded_at < TIMESTAMP '2023-01-01 00:00:00'),
+  TIMESTAMP '1900-01-01 00:00:00')"""
+
+REGISTRY_SORTED_BY_NAME_SQL = """
+SELECT row_number() OVER (ORDER BY lower(nome) ASC NULLS LAST, cnpj DESC NULLS LAST, loaded_at ASC NULLS LAST,
+         source_file ASC NULLS LAST, segmento ASC NULLS LAST, nome ASC NULLS LAST) AS position,
+       source_file, segmento, cnpj, nome, loaded_at
+FROM bank_registry"""

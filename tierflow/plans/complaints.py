@@ -33,23 +33,30 @@ def file_name(c: Column | str) -> Column:
     return F.regexp_extract(_col(c), r"([^/]*)$", 1)
 
 
+def cleaned_complaint_columns() -> list[Column]:
+    """The 14 complaint fields as cleaned text (trimmed; empty and 'n.a.' as NULL)."""
+    return [clean_text(c).alias(c) for c in COMPLAINT_FIELDS]
+
+
 def typed_complaint_columns() -> list[Column]:
-    """The 14 complaint fields parsed from raw text (year and counts strictly
+    """The 14 complaint fields parsed from cleaned text (year and counts strictly
     integer, the index with a decimal comma and thousands points)."""
     return [
-        parse_int("ano").alias("ano"),
-        *[clean_text(c).alias(c) for c in TEXT_COLUMNS],
-        parse_locale_decimal("indice").alias("indice"),
-        *[parse_int(c).alias(c) for c in COUNT_COLUMNS],
+        parse_int("ano", clean=False).alias("ano"),
+        *[F.col(c) for c in TEXT_COLUMNS],
+        parse_locale_decimal("indice", clean=False).alias("indice"),
+        *[parse_int(c, clean=False).alias(c) for c in COUNT_COLUMNS],
     ]
 
 
 def consolidate_complaints(rows: DataFrame) -> DataFrame:
     """One typed row per complaint row, tagged with its quarter file's stem.
 
-    Exact repeats stay; the empty trailing column is dropped.
+    Exact repeats stay; the empty trailing column is dropped. Text is cleaned
+    in one projection and parsed in the next, so each cell is trimmed once.
     """
-    return rows.select(file_stem("source_file").alias("fonte_tabela"), *typed_complaint_columns())
+    cleaned = rows.select(file_stem("source_file").alias("fonte_tabela"), *cleaned_complaint_columns())
+    return cleaned.select("fonte_tabela", *typed_complaint_columns())
 
 
 def complaint_numbers(rows: DataFrame) -> DataFrame:

@@ -48,26 +48,27 @@ def conform_feeds(feeds: dict[str, DataFrame], columns: list[str] = FEED_COLUMNS
 
 
 def consolidate_employers(conformed: DataFrame) -> DataFrame:
-    """Typed trusted employer rows with matching key and surrogate key; repeats kept."""
-    cleaned = conformed.select(
-        clean_text("nome").alias("nome"),
-        clean_text("employer_name").alias("employer_name"),
-        clean_text("url").alias("url"),
-        clean_text("segmento").alias("segmento"),
-        *[parse_int_point_zero(c).alias(c) for c in INT_COLUMNS],
-        clean_text("employer_website").alias("employer_website"),
-        clean_text("employer_headquarters").alias("employer_headquarters"),
-        parse_int_point_zero("employer_founded").alias("employer_founded"),
-        clean_text("employer_industry").alias("employer_industry"),
-        clean_text("employer_revenue").alias("employer_revenue"),
-        *[parse_decimal(c).alias(c) for c in RATING_COLUMNS],
-        *[parse_int_point_zero(c).alias(c) for c in PERCENT_COLUMNS],
+    """Typed trusted employer rows with matching key and surrogate key; repeats kept.
+
+    Every text cell is cleaned once in a first projection; parsing, keys and
+    the surrogate key read the cleaned columns.
+    """
+    text_cols = [c for c in FEED_COLUMNS if c not in ("source_file", "loaded_at", "cnpj")]
+    cleaned = conformed.select(*[clean_text(c).alias(c) for c in text_cols], "loaded_at", "source_table")
+    typed = cleaned.select(
+        "nome", "employer_name", "url", "segmento",
+        *[parse_int_point_zero(c, clean=False).alias(c) for c in INT_COLUMNS],
+        "employer_website", "employer_headquarters",
+        parse_int_point_zero("employer_founded", clean=False).alias("employer_founded"),
+        "employer_industry", "employer_revenue",
+        *[parse_decimal(c, clean=False).alias(c) for c in RATING_COLUMNS],
+        *[parse_int_point_zero(c, clean=False).alias(c) for c in PERCENT_COLUMNS],
         name_key_employer("nome").alias("nome_processed"),
-        parse_int_point_zero("match_percent").alias("match_percent"),
+        parse_int_point_zero("match_percent", clean=False).alias("match_percent"),
         F.col("loaded_at").alias("data_atualizacao"),
         F.col("source_table").alias("_source_table"),
     )
-    keyed = cleaned.withColumn("employer_sk", surrogate_key("nome", "employer_name", "url", "segmento"))
+    keyed = typed.withColumn("employer_sk", surrogate_key("nome", "employer_name", "url", "segmento"))
     return keyed.select(*EMPLOYER_COLUMNS)
 
 
