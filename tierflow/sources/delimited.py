@@ -93,7 +93,8 @@ def normalize_headers(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Comma-separated UTF-8 with a header and every field quoted."""
     writer = (df.write.mode("overwrite").option("header", True).option("quoteAll", True)
-              .option("escape", '"').option("encoding", "UTF-8"))
+              .option("escape", '"').option("encoding", "UTF-8")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
