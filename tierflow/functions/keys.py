@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierflow.functions._cache import reusable
+
 from tierflow.functions.text import _col, clean_text, fold_accents
 
 
+@reusable
 def digits_only(c: Column | str) -> Column:
     """Delete every non-digit; leading zeros stay; NULL stays NULL."""
     return F.regexp_replace(_col(c), r"[^0-9]", "")
 
 
+@reusable
 def canonical_id(c: Column | str, null_as: str | None = "0") -> Column:
     """Tax-id root as integer text: digits only, leading zeros dropped, all zeros '0'.
 
@@ -31,12 +35,14 @@ def canonical_id(c: Column | str, null_as: str | None = "0") -> Column:
     return out
 
 
+@reusable
 def is_droppable_id(c: Column | str) -> Column:
     """True when an id cannot take part in a key join: NULL, empty or '0'."""
     c = _col(c)
     return c.isNull() | c.isin("", "0")
 
 
+@reusable
 def name_key_literal(c: Column | str) -> Column:
     """Delete '- PRUDENCIAL' then 'BANCO' (any case, anywhere), trim, upper-case.
 
@@ -47,6 +53,7 @@ def name_key_literal(c: Column | str) -> Column:
     return F.upper(F.regexp_replace(s, r"^[\p{IsWhite_Space}\x{1C}-\x{1F}]+|[\p{IsWhite_Space}\x{1C}-\x{1F}]+$", ""))
 
 
+@reusable
 def name_key_ascii(c: Column | str) -> Column:
     """Fold accents, upper-case, delete company-form words and punctuation; NULL gives ''."""
     s = F.upper(fold_accents(_col(c)))
@@ -66,6 +73,7 @@ _SUBSTRING_ACCENTS = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ"
 _SUBSTRING_PLAIN = "AAAAAEEEEIIIIOOOOOUUUUC"
 
 
+@reusable
 def name_key_substring(c: Column | str) -> Column:
     """Upper-case, map accented capitals, keep A-Z, digits and spaces, then delete
     the substrings 'S A', 'S/A', 'LTDA', ' - PRUDENCIAL', 'BANCO', 'BRASIL' anywhere.
@@ -80,6 +88,7 @@ def name_key_substring(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(s, r"\s+", " "))
 
 
+@reusable
 def name_key_registry(c: Column | str) -> Column:
     """Registry-side matching key.
 
@@ -97,6 +106,7 @@ def name_key_registry(c: Column | str) -> Column:
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
 
 
+@reusable
 def name_key_employer(c: Column | str) -> Column:
     """Employer-side matching key: like :func:`name_key_registry`, but BANCO is
     deleted anywhere and PRUDENCIAL is kept."""
@@ -109,6 +119,7 @@ def name_key_employer(c: Column | str) -> Column:
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
 
 
+@reusable
 def surrogate_key(*cols: Column | str, sep: str = "|") -> Column:
     """Lower-case hex MD5 of the values joined by ``sep``, each NULL written as ''."""
     parts = [F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols]

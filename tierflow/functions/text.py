@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierflow.functions._cache import reusable
+
 # Whitespace for trimming: Unicode white space (tabs, no-break spaces, ...)
 # plus the ASCII separators U+001C..U+001F that Python also strips.
 _WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
@@ -20,11 +22,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@reusable
 def trim_ws(c: Column | str) -> Column:
     """Trim leading and trailing whitespace of any kind (Spark's ``trim`` only removes spaces)."""
     return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
 
 
+@reusable
 def clean_text(c: Column | str, sentinels: Iterable[str] = DEFAULT_SENTINELS) -> Column:
     """Trim; empty text and the sentinels (any case) become NULL."""
     t = trim_ws(c)
@@ -32,12 +36,14 @@ def clean_text(c: Column | str, sentinels: Iterable[str] = DEFAULT_SENTINELS) ->
     return F.when((t == "") | F.lower(t).isin(*bad), F.lit(None).cast("string")).otherwise(t)
 
 
+@reusable
 def blank_to_null(c: Column | str) -> Column:
     """Empty or whitespace-only text becomes NULL; other text is left as it is."""
     c = _col(c)
     return F.when(c.rlike(rf"^{_WS}*$"), F.lit(None).cast("string")).otherwise(c)
 
 
+@reusable
 def blank_to_empty(c: Column | str) -> Column:
     """Empty or whitespace-only text becomes ''; NULL and other text are left as they are."""
     c = _col(c)
@@ -77,6 +83,7 @@ _FOLD_FROM, _FOLD_TO, _FOLD_MULTI = _fold_tables()
 _FOLD_MULTI_CLASS = "[" + "".join(ch for ch, _ in _FOLD_MULTI) + "]"
 
 
+@reusable
 def fold_accents(c: Column | str) -> Column:
     """NFKD-style folding to ASCII: decompose, drop combining marks and any other non-ASCII character.
 
@@ -91,6 +98,7 @@ def fold_accents(c: Column | str) -> Column:
     return F.regexp_replace(F.translate(c, _FOLD_FROM, _FOLD_TO), r"[^\x{00}-\x{7F}]", "")
 
 
+@reusable
 def strip_unprintable(c: Column | str) -> Column:
     """Delete every character that is neither printable ASCII nor in U+00C0..U+00FF."""
     return F.regexp_replace(_col(c), r"[^\x{20}-\x{7E}\x{C0}-\x{FF}]", "")
@@ -116,6 +124,7 @@ def _fold_str(s: str) -> str:
     return "".join(_fold(ch) if ord(ch) >= 128 else ch for ch in s)
 
 
+@reusable
 def slug(c: Column | str) -> Column:
     """Column form of :func:`slug_text`, for headers held as data."""
     s = F.lower(F.regexp_replace(fold_accents(c), r"[^A-Za-z0-9]+", "_"))

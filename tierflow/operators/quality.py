@@ -66,50 +66,61 @@ def row_count(low=1, high=None, **kw) -> Check:
     return Check("row_count", None, low=low, high=high, **kw)
 
 
-def _failure_count(df: DataFrame, chk: Check) -> Column:
-    c = F.col(chk.column) if chk.column is not None else None
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_number(value) -> str:
+    return repr(float(value)) if isinstance(value, float) else str(int(value))
+
+
+def _failure_sql(df: DataFrame, chk: Check) -> str:
+    """SQL text of the aggregate that counts a check's failures.
+
+    Suites are built as SQL text so a whole suite costs one expression parse,
+    not one JVM call per function.
+    """
+    c = f"`{chk.column}`" if chk.column is not None else None
     if chk.kind == "not_null":
-        return F.count_if(c.isNull())
+        return f"count_if({c} IS NULL)"
     if chk.kind == "accepted_values":
-        return F.count_if(~c.isin(*chk.values))
+        values = ", ".join(_sql_text(str(v)) for v in chk.values)
+        return f"count_if(NOT ({c} IN ({values})))"
     if chk.kind == "regex":
-        return F.count_if(~c.cast("string").rlike(chk.pattern))
+        return f"count_if(NOT (CAST({c} AS STRING) RLIKE {_sql_text(chk.pattern)}))"
     if chk.kind == "between":
         if isinstance(df.schema[chk.column].dataType, T.StringType):
-            c = c.try_cast("double")
-        cond = F.lit(False)
+            c = f"try_cast({c} AS DOUBLE)"
+        conds = []
         if chk.low is not None:
-            cond = cond | (c < F.lit(chk.low))
+            conds.append(f"{c} < {_sql_number(chk.low)}")
         if chk.high is not None:
-            cond = cond | (c > F.lit(chk.high))
-        return F.count_if(cond)
+            conds.append(f"{c} > {_sql_number(chk.high)}")
+        return f"count_if({' OR '.join(conds) or 'false'})"
     if chk.kind == "row_count":
-        n = F.count(F.lit(1))
-        bad = F.lit(False)
+        conds = []
         if chk.low is not None:
-            bad = bad | (n < chk.low)
+            conds.append(f"count(1) < {_sql_number(chk.low)}")
         if chk.high is not None:
-            bad = bad | (n > chk.high)
-        return F.when(bad, F.lit(1)).otherwise(F.lit(0)).cast("long")
+            conds.append(f"count(1) > {_sql_number(chk.high)}")
+        return f"CASE WHEN {' OR '.join(conds) or 'false'} THEN 1 ELSE 0 END"
     if chk.kind == "type":
         dtype = df.schema[chk.column].dataType
         ok = isinstance(dtype, _INTEGER_TYPES) if chk.dtype == "integer" else dtype.simpleString() == chk.dtype
-        return F.lit(0 if ok else 1).cast("long")
+        return "0" if ok else "1"
     raise ValueError(f"unknown check kind {chk.kind!r}")
 
 
 def run_checks(df: DataFrame, suite: list[Check]) -> DataFrame:
     """Evaluate ``suite`` over ``df`` in one aggregation; one report row per check."""
-    aggs = [_failure_count(df, chk).cast("long").alias(f"f{i}") for i, chk in enumerate(suite)]
-    one = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(chk.kind).alias("check"), F.lit(chk.column_name).alias("column_name"),
-                 F.col(f"f{i}").alias("failures"), F.lit(chk.severity).alias("severity"))
-        for i, chk in enumerate(suite)
-    ])
-    report = one.select(F.inline(rows))
-    return report.select("check", "column_name", "failures", (F.col("failures") == 0).alias("passed"),
-                         "severity")
+    one = df.agg(*[F.expr(f"CAST({_failure_sql(df, chk)} AS BIGINT) AS f{i}") for i, chk in enumerate(suite)])
+    structs = ", ".join(
+        f"named_struct('check', {_sql_text(chk.kind)}, 'column_name', {_sql_text(chk.column_name)}, "
+        f"'failures', f{i}, 'severity', {_sql_text(chk.severity)})"
+        for i, chk in enumerate(suite))
+    report = one.selectExpr(f"inline(array({structs}))")
+    return report.selectExpr("check", "column_name", "failures", "failures = 0 AS passed", "severity")
 
 
 class ChecksFailed(RuntimeError):

@@ -9,9 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution (runtime broadcast of small
-#: sides, partition coalescing, skew-join splitting), UTC session time, and no
-#: web UI.
+#: sides, partition coalescing, skew-join splitting), UTC session time, no web
+#: UI, and no Python call-site capture per column function (it only decorates
+#: error messages and makes building wide expressions slow).
 DEFAULT_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
