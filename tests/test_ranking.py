@@ -52,3 +52,18 @@ def test_ntile_from_position_matches_ntile(spark):
         got = [r[0] for r in df.select(ntile_from_position(F.col("pos"), F.lit(total), 5)).orderBy("pos").collect()]
         exp = [r[0] for r in df.select(F.ntile(5).over(Window.orderBy("pos"))).collect()]
         assert got == exp, total
+
+
+def test_positions_only_path_over_several_chunks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        # Made-up rows: one hot group and small ones, order values with ties broken by id.
+        df = (spark.range(12000).withColumn("g", F.when(F.col("id") % 5 == 0, F.lit("a")).otherwise(F.lit("hot")))
+              .withColumn("o", (F.col("id") * 17) % 301))
+        order = [F.col("o").desc(), F.col("id").asc()]
+        got = {r["id"]: r["pos"] for r in sequence_within(df, ["g"], order, position="pos").collect()}
+        w = Window.partitionBy("g").orderBy(*order)
+        exp = {r["id"]: r["pos"] for r in df.select("id", F.row_number().over(w).alias("pos")).collect()}
+        assert got == exp
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -53,20 +53,31 @@ def sequence_within(df: DataFrame, group_cols: list[str], order: list[Column],
     """
     sums = sums or {}
     group_order = [F.col(g).asc_nulls_last() for g in group_cols]
-    ranged = df.repartitionByRange(*group_order, *order).withColumn(_CHUNK, F.spark_partition_id())
+    ranged = df.repartitionByRange(*group_order, *order)
     parts = [*group_cols, _CHUNK]
-    w = Window.partitionBy(*parts).orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local_pos", F.row_number().over(w))
-    for name, expr in sums.items():
-        local = (local.withColumn(f"_v_{name}", expr)
-                 .withColumn(f"_local_{name}", F.sum(f"_v_{name}").over(running))
-                 .withColumn(f"_local_{name}_n", F.count(f"_v_{name}").over(running)))
+    if sums:
+        ranged = ranged.withColumn(_CHUNK, F.spark_partition_id())
+        w = Window.partitionBy(*parts).orderBy(*order)
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = ranged.withColumn("_local_pos", F.row_number().over(w))
+        for name, expr in sums.items():
+            local = (local.withColumn(f"_v_{name}", expr)
+                     .withColumn(f"_local_{name}", F.sum(f"_v_{name}").over(running))
+                     .withColumn(f"_local_{name}_n", F.count(f"_v_{name}").over(running)))
+    else:
+        # Positions only: sort each chunk and number its rows in that order; no
+        # second shuffle. A row's position in its (group, chunk) is its distance
+        # from the chunk's first row of that group.
+        local = (ranged.sortWithinPartitions(*group_order, *order)
+                 .withColumn(_CHUNK, F.spark_partition_id())
+                 .withColumn("_row", F.monotonically_increasing_id()))
 
     if stage:
         local = materialize(local, "sequence")
 
     chunk_aggs = [F.count(F.lit(1)).alias("_rows")]
+    if not sums:
+        chunk_aggs.append(F.min("_row").alias("_first_row"))
     for name in sums:
         chunk_aggs += [F.sum(f"_v_{name}").alias(f"_tot_{name}"), F.count(f"_v_{name}").alias(f"_tot_{name}_n")]
     sizes = local.groupBy(*parts).agg(*chunk_aggs)
@@ -78,18 +89,22 @@ def sequence_within(df: DataFrame, group_cols: list[str], order: list[Column],
     if group_size:
         offsets = offsets.withColumn(group_size, F.sum("_rows").over(Window.partitionBy(*group_cols)))
     keep = ["_off_pos", *[f"_off_{n}" for n in sums], *[f"_off_{n}_n" for n in sums]]
+    if not sums:
+        keep.append("_first_row")
     if group_size:
         keep.append(group_size)
     offsets = offsets.select(*parts, *keep)
 
     joined = null_safe_join(local, offsets, parts)
+    if not sums:
+        joined = joined.withColumn("_local_pos", F.col("_row") - F.col("_first_row") + 1)
     out = joined.withColumn(position, (F.col("_off_pos") + F.col("_local_pos")).cast("long"))
     for name in sums:
         total = F.col(f"_off_{name}_n") + F.col(f"_local_{name}_n")
         value = F.coalesce(F.col(f"_off_{name}"), F.lit(0)) + F.coalesce(F.col(f"_local_{name}"), F.lit(0))
         out = (out.withColumn(name, F.when(total > 0, value))
                .withColumn(f"{name}_n", total.cast("long")))
-    drop = [_CHUNK, "_local_pos", "_off_pos"]
+    drop = [_CHUNK, "_local_pos", "_off_pos", "_row", "_first_row"]
     for name in sums:
         drop += [f"_v_{name}", f"_local_{name}", f"_local_{name}_n", f"_off_{name}", f"_off_{name}_n"]
     return out.drop(*drop)
