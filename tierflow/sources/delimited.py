@@ -92,7 +92,7 @@ def normalize_headers(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Comma-separated UTF-8 with a header and every field quoted."""
-    writer = (df.write.mode("overwrite").option("header", True).option("quoteAll", True)
+    writer = (df.write.mode("errorifexists").option("header", True).option("quoteAll", True)
               .option("escape", '"').option("encoding", "UTF-8")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
@@ -128,7 +128,7 @@ def standardize_files(spark: SparkSession, folder: str, dialect: Dialect, out: s
     clean = df.select(tag, *[F.coalesce(blank_to_empty(c), F.lit("")).alias(c) for c in cols])
     write_csv(clean.repartition(tag), out, partition_by=[tag])
     report = ragged_lines(spark, folder, dialect)
-    report.write.mode("overwrite").parquet(f"{out.rstrip('/')}/_ragged")
+    report.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_ragged")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols] + [T.StructField(tag, T.StringType())])
     back = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .option("pathGlobFilter", "*.csv").schema(schema).csv(out))
@@ -149,7 +149,7 @@ def load_seeds(spark: SparkSession, folder: str, dialect: Dialect, table: str, o
     named = F.col("source_file") if "source_file" in raw.columns else F.col("_metadata.file_name")
     raw = raw.withColumn(tag, F.regexp_extract(F.regexp_extract(named, r"([^/]*)$", 1), r"^(.*?)(\.[^.]*)?$", 1))
     raw = normalize_headers(raw.drop("source_file"), keep=(tag,))
-    raw.write.mode("overwrite").partitionBy(tag).parquet(out)
+    raw.write.mode("errorifexists").partitionBy(tag).parquet(out)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=out, source="parquet")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

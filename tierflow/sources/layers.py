@@ -20,19 +20,19 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def write_layer(df: DataFrame, root: str, layer: str, name: str, mode: str = "overwrite",
+def write_layer(df: DataFrame, root: str, layer: str, name: str,
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the Parquet table ``name`` of ``layer`` (replacing it by default)."""
-    path = layer_path(root, layer, name)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    """Replace the Parquet table ``name`` of ``layer`` by writing its next version.
+
+    Earlier versions are left in place (nothing is deleted); readers of the
+    layer take the newest complete version. Returns the new version's folder.
+    """
+    return write_version(df, layer_path(root, layer, name), partition_by)
 
 
-def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    return spark.read.parquet(layer_path(root, layer, name))
+def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
+    """The current version of a layer table (None when it was never written)."""
+    return read_current(spark, layer_path(root, layer, name))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,13 +62,16 @@ def list_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(out)
 
 
-def write_version(df: DataFrame, table_path: str) -> str:
+def write_version(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of a versioned table; returns its folder."""
     spark = df.sparkSession
     versions = list_versions(spark, table_path)
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{table_path.rstrip('/')}/version={nxt:06d}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -92,6 +95,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     from tierflow.session import run_folder
 
-    path = run_folder(df.sparkSession, f"stages/{label}")
-    df.write.mode("overwrite").parquet(path)
+    path = run_folder(df.sparkSession, f"stages/{label}") + "/data"
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
