@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierflow.functions._cache import reusable
-
 from tierflow.functions.text import _col, clean_text, fold_accents
 
 
