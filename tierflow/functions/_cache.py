@@ -16,8 +16,11 @@ def reusable(fn):
 
     @functools.wraps(fn)
     def wrapper(*args, **kwargs):
+        from pyspark import SparkContext
+
         try:
-            key = (args, tuple(sorted(kwargs.items())))
+            # A Column refers to objects of the JVM it was built in.
+            key = (id(SparkContext._jvm), args, tuple(sorted(kwargs.items())))
             hash(key)
         except TypeError:
             return fn(*args, **kwargs)
