@@ -1,7 +1,7 @@
 """Tax-id and bank-name keys used to join banks, complaints and employers.
 
-The five name keys differ on purpose: each reproduces the key one of the
-original jobs built, so a join can be rebuilt with the key it used.
+The five name keys differ on purpose: each is the key one of the unification
+jobs joins on (literal, ASCII, substring, registry and employer profiles).
 ``name_key_registry`` (banks) and ``name_key_employer`` (employers) are the
 matching pair of the warehouse job.
 """
