@@ -115,3 +115,16 @@ def test_join_audit_counts(spark, sf0001):
     audit = {r["stage"]: r for r in W.stage_audit(W.load_inputs(spark, sf0001)).collect()}
     assert list(audit) == ["banks", "complaints", "employers", "banks_complaints", "final"]
     assert audit["final"]["row_count"] == W.unify(*W.trusted_tables(W.load_inputs(spark, sf0001)).values()).count()
+
+
+def test_segment_complaint_rates_match_duckdb(spark, sf001):
+    inputs = W.load_inputs(spark, sf001)
+    root = run_folder(spark, "test_rates")
+    con = duckdb.connect()
+    for name, df in W.trusted_tables(inputs).items():
+        df.write.parquet(f"{root}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}/*.parquet')")
+    got = W.segment_complaint_rates(spark, sf001)
+    expected = con.execute(W.SEGMENT_COMPLAINT_RATES_SQL).fetchall()
+    assert got.columns == [d[0] for d in con.description]
+    assert_same_rows(got.collect(), expected, "segment_complaint_rates")
