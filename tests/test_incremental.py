@@ -69,3 +69,18 @@ def test_upsert_and_insert_if_absent_on_small_rows(spark):
     assert first == {("k1", "old"), ("k9", "keep"), ("k2", "c")}
     again = insert_if_absent(insert_if_absent(None, source, ["k"], ["ts"]), source, ["k"], ["ts"])
     assert _rows(again) == _rows(insert_if_absent(None, source, ["k"], ["ts"]))
+
+
+def test_primary_key_report_matches_python(spark, odd):
+    from collections import Counter
+
+    from tierflow.plans.checks import primary_key_report
+
+    staged = stage_banks(read_table(spark, odd, "bank_registry")).select("cnpj", "segmento").collect()
+    keys = Counter((r["cnpj"], r["segmento"]) for r in staged)
+    nulls = sum(n for (c, s), n in keys.items() if c is None or s is None)
+    dups = sum(1 for (c, s), n in keys.items() if c is not None and s is not None and n > 1)
+    got = {r["table_name"]: r for r in primary_key_report(spark, odd).collect()}
+    assert (got["banks"]["row_count"], got["banks"]["null_keys"], got["banks"]["duplicate_keys"]) == \
+        (len(staged), nulls, dups)
+    assert got["banks"]["passed"] == (nulls == 0 and dups == 0)
