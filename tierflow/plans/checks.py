@@ -65,3 +65,21 @@ def primary_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     employers = employers_consolidate(spark, data_dir)
     return Q.primary_key_report(banks, ["cnpj", "segmento"], "banks").unionByName(
         Q.primary_key_report(employers, ["employer_sk"], "employers"))
+
+
+# ----------------------------------------------------------- reference SQL
+
+def _bank_checks_sql() -> str:
+    from tierflow.plans.banks import BANK_REGISTRY_MERGE_SQL
+
+    rows = [("not_null", "segmento", "count_if(segmento IS NULL)"),
+            ("not_null", "cnpj", "count_if(cnpj IS NULL)"),
+            ("not_null", "nome", "count_if(nome IS NULL)"),
+            ("accepted_values", "segmento", "count_if(NOT (segmento IN ('S1', 'S2', 'S3', 'S4', 'S5')))"),
+            ("regex", "cnpj", "count_if(NOT regexp_matches(cnpj, '^[0-9]+$'))")]
+    parts = [f"SELECT '{c}' AS \"check\", '{col}' AS column_name, {agg} AS failures FROM m" for c, col, agg in rows]
+    return ("WITH m AS (" + BANK_REGISTRY_MERGE_SQL + "), r AS (" + " UNION ALL ".join(parts) + ")\n"
+            "SELECT \"check\", column_name, failures, failures = 0 AS passed FROM r")
+
+
+BANK_CHECKS_SQL = _bank_checks_sql()
