@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Characters of text handled at once, and words kept, by one worker.
 CHUNK_CHARS, KEPT_WORDS = 1 << 20, 600_000
@@ -96,7 +97,7 @@ def encoder(path: str, words: Callable[[str], list[str]]) -> WordEncoder:
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Parts of Arrow batches with about ``CHUNK_CHARS`` of text, and their texts (null: empty)."""
     for batch in batches:
-        sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             before = sizes[at - 1] if at else 0
