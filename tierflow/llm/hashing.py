@@ -130,3 +130,10 @@ def _hashed(at: int, data: np.ndarray, begin: np.ndarray, table: np.ndarray) ->
     np.cumsum(code * powers(_BYTE_BASE, max(1, len(code)))[: len(code)], out=sums[1:])
     word = mix((sums[end] - sums[start]) * powers(_BYTE_INVERSE, len(code) + 1)[start])
     return Slice(at, data, begin, np.searchsorted(start, begin), word, start, end)
+
+
+def span_hashes(word: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from ``begin`` to before ``end``, independent of that of windows."""
+    sums = np.zeros(len(word) + 1, np.uint64)
+    np.cumsum(mix(word ^ np.uint64(_BYTE_BASE)) * powers(_BYTE_BASE, max(1, len(word)))[: len(word)], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * powers(_BYTE_INVERSE, len(word) + 1)[begin])
