@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +18,21 @@ import pyarrow.compute as pc
 #: Characters of text handled at once, and words kept, by one worker.
 CHUNK_CHARS, KEPT_WORDS = 1 << 20, 600_000
 
+#: Between a character and single white space; before signs that end a word of letters or digits.
 _GAP = re.compile(r"(?<=\S)(?=[ \n]\S)")
-_STEM = re.compile(r"([ \n]?[^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
+_SIGNS = re.compile(r"([!-&(-/:-@\[-^`{-~](?<=[^\W_].)[!-&(-/:-@\[-^`{-~]*)(?=\s)")
 
 
 def spaced_words(text: str) -> list[str]:
-    """Words for encoders that drop white space."""
-    return text.split()
+    """Words, and the signs that end them, for encoders that drop white space."""
+    return _SIGNS.sub(r" \1", text).split()
 
 
 def leading_space_words(text: str) -> list[str]:
-    """Words that keep the white space before them; joined, they are the text."""
-    words = text.split()
-    if len(words) != text.count(" ") + text.count("\n") + 1 or "\0" in text:
+    """Words that keep the white space before them, and the signs that end them; joined, they are the text."""
+    if len(text.split()) != text.count(" ") + text.count("\n") + 1 or "\0" in text:
         return _GAP.split(text) if text else []
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+    return _SIGNS.sub("\0\\1", text).replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 class WordEncoder:
@@ -49,25 +50,14 @@ class WordEncoder:
         self.at: dict[str, int] = {}
         self.begin, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, new: list[str]) -> None:
-        """Add the ids of words; a word of letters and then signs has those of both parts."""
-        parts = {w: m.groups() for w in new if (m := _STEM.fullmatch(w))}
-        plain = list(dict.fromkeys(p for w in new for p in parts.get(w, (w,)) if p not in self.at))
-        for i in range(0, len(plain), 10_000):
-            self._append(plain[i: i + 10_000], *self._encode(plain[i: i + 10_000]))
-        if parts:
-            pairs = np.array([[self.at[p] for p in two] for two in parts.values()], np.int64)
-            ids, counts = self._gather(pairs.ravel())
-            self._append(list(parts), ids, counts.reshape(-1, 2).sum(1))
-
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        out = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return np.array(out.ids, np.uint32), np.bincount(np.array(out.word_ids, np.int64), minlength=len(words))
-
-    def _append(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
-        self.at.update(zip(words, range(len(self.begin) - 1, len(self.begin) - 1 + len(words))))
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(counts)])
-        self.ids = np.concatenate([self.ids, ids])
+    def _learn(self, words: list[str]) -> None:
+        for i in range(0, len(words), 10_000):
+            new = words[i: i + 10_000]
+            out = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            counts = np.bincount(np.array(out.word_ids, np.int64), minlength=len(new))
+            self.at.update(zip(new, range(len(self.begin) - 1, len(self.begin) - 1 + len(new))))
+            self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(counts)])
+            self.ids = np.concatenate([self.ids, np.array(out.ids, np.uint32)])
 
     def _gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = self.begin[at + 1] - self.begin[at]
@@ -81,9 +71,12 @@ class WordEncoder:
             self._clear()
         lists = [self.words(t) for t in texts]
         words = [w for some in lists for w in some]
-        if new := set(words).difference(self.at):
-            self._learn(sorted(new))
-        ids, counts = self._gather(np.fromiter(map(self.at.__getitem__, words), np.int64, len(words)))
+        at = np.fromiter(map(self.at.get, words, repeat(-1)), np.int64, len(words))
+        if len(new := np.flatnonzero(at < 0)):
+            missing = [words[i] for i in new]
+            self._learn(list(dict.fromkeys(missing)))
+            at[new] = [self.at[w] for w in missing]
+        ids, counts = self._gather(at)
         ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, lists)])]
         return ids, np.diff(ends)
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import read, tokenizer_file
+from tierflow.llm.common import read, small_side, stored, tokenizer_file
 from tierflow.llm.encoder import encoder, spaced_words, text_chunks
 from tierflow.session import run_folder
 
@@ -70,7 +70,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
-    return files.join(before, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return files.join(small_side(stored(before, "files"), 16), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
