@@ -137,6 +137,19 @@ def score(described: DataFrame, model: Model) -> DataFrame:
     return described.mapInArrow(run, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score at least ``KEEP_FROM``, with all their columns."""
+    model = fit(describe(docs.where(fold() != 0)), labels)
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for s in slices(batch.column(place), SPACED_LOWER):
+                yield batch.slice(s.at, s.docs).filter(pa.array(model.score(statistics(s)) >= KEEP_FROM))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document by a model that learns from the labels of four fifths of them."""
     described = stored(describe(docs), "statistics")
