@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +44,16 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words = words
-        self._clear()
-
-    def _clear(self) -> None:
         self.at: dict[str, int] = {}
         self.begin, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Keep the half of the words that were met first, which has most of the frequent ones."""
+        kept = KEPT_WORDS // 2
+        self.at = dict(islice(self.at.items(), kept))
+        self.begin = self.begin[: kept + 1].copy()
+        self.ids = self.ids[: self.begin[-1]].copy()
+
     def _learn(self, words: list[str]) -> None:
         for i in range(0, len(words), 10_000):
             new = words[i: i + 10_000]
@@ -68,7 +72,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
         if len(self.at) > KEPT_WORDS:
-            self._clear()
+            self._forget()
         lists = [self.words(t) for t in texts]
         words = [w for some in lists for w in some]
         at = np.fromiter(map(self.at.get, words, repeat(-1)), np.int64, len(words))
