@@ -30,7 +30,7 @@ from tierflow.llm.hashing import SPACED, slices, span_hashes, window_hashes
 
 WINDOW, SHORT = 20, 10
 #: Edges that a task gathers before it sends them, and bytes of text for each owner of edges.
-GATHERED, OWNER_BYTES = 600_000, 6 << 20
+GATHERED, OWNER_BYTES = 600_000, 2 << 20
 
 NO_ID = -(1 << 63)
 _PATHS = ["doc", "start", "n", "source", "source_start"]
