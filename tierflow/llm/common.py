@@ -13,7 +13,13 @@ from tierflow.sources.layers import materialize
 BROADCAST_BYTES = 32 << 20
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Texts can be long, so fewer of them go to Python at once; this bounds the memory of its workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    short_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -29,6 +35,7 @@ def fold() -> Column:
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder once and read it back."""
+    short_batches(df.sparkSession)
     return materialize(df, label)
 
 
