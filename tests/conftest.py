@@ -36,14 +36,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{DATA_ROOT}/odd"
-
-
-def duck_for(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
-    return con

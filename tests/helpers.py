@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 
 def _norm(v):
@@ -46,3 +47,14 @@ def assert_same_rows(actual, expected, label: str = "") -> None:
                 (p == q) or (isinstance(p, float) and isinstance(q, float) and math.isclose(p, q, rel_tol=1e-6, abs_tol=1e-6))
                 for p, q in zip(x, y))
             assert close, f"{label}: row {i} differs:\n  got      {x}\n  expected {y}"
+
+
+def duck_for(folder: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterable
 
@@ -56,46 +57,34 @@ def _fold(ch: str) -> str:
     return "".join(x for x in kept if ord(x) < 128)
 
 
-def _fold_tables() -> tuple[str, str, list[tuple[str, str]]]:
-    """Build the accent-folding tables from ``unicodedata``.
+def _fold_tables() -> tuple[str, str, str, str]:
+    """Accent-folding tables from ``unicodedata``, over all of Unicode.
 
-    Every Basic Multilingual Plane character whose NFKD form, without combining
-    marks and non-ASCII characters, is a single ASCII character goes into one
-    ``translate`` table. Characters below U+2190 (Latin, punctuation, letter-like
-    symbols, number forms) whose folded form is longer become ``replace`` steps.
-    Every other non-ASCII character is deleted afterwards.
+    Characters that fold to one ASCII character, and what they fold to; then
+    characters that fold to several, and those, with byte 1 in between.
     """
-    src, dst, multi = [], [], []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        out = _fold(ch)
-        if len(out) == 1:
-            src.append(ch)
-            dst.append(out)
-        elif len(out) > 1 and cp < 0x2190:
-            multi.append((ch, out))
-    return "".join(src), "".join(dst), multi
+    folded = {chr(cp): _fold(chr(cp)) for cp in range(0x80, 0x110000) if not 0xD800 <= cp <= 0xDFFF}
+    one = {ch: out for ch, out in folded.items() if len(out) == 1}
+    several = {ch: out for ch, out in folded.items() if len(out) > 1}
+    return "".join(one), "".join(one.values()), "".join(several), "\x01".join(several.values())
 
 
-_FOLD_FROM, _FOLD_TO, _FOLD_MULTI = _fold_tables()
-_FOLD_MULTI_CLASS = "[" + "".join(ch for ch, _ in _FOLD_MULTI) + "]"
+_FOLD_FROM, _FOLD_TO, _FOLD_SEVERAL, _FOLD_INTO = _fold_tables()
+
+
+def _folded(c: Column) -> Column:
+    """Fold what has an ASCII form; other characters stay. Expansions are looked up only in texts that still need it."""
+    each = lambda text: F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    c = F.translate(c, _FOLD_FROM, _FOLD_TO)
+    into = F.map_from_arrays(each(F.lit(_FOLD_SEVERAL)), F.split(F.lit(_FOLD_INTO), "\x01"))
+    expanded = F.array_join(F.transform(each(c), lambda ch: F.coalesce(F.try_element_at(into, ch), ch)), "")
+    return F.when(c.rlike(r"[^\x{00}-\x{7F}]"), expanded).otherwise(c)
 
 
 @reusable
 def fold_accents(c: Column | str) -> Column:
-    """NFKD-style folding to ASCII: decompose, drop combining marks and any other non-ASCII character.
-
-    Expansions to several letters (``ĳ`` -> ``ij``, ``½`` -> ``12``, ``™`` -> ``TM``) are applied
-    for characters below U+2190; rarer expanding characters above it are deleted.
-    """
-    c = _col(c)
-    expanded = c
-    for ch, out in _FOLD_MULTI:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(out))
-    c = F.when(c.rlike(_FOLD_MULTI_CLASS), expanded).otherwise(c)
-    return F.regexp_replace(F.translate(c, _FOLD_FROM, _FOLD_TO), r"[^\x{00}-\x{7F}]", "")
+    """Folding to ASCII: decompose (NFKD), drop combining marks and any other non-ASCII character."""
+    return F.regexp_replace(_folded(_col(c)), r"[^\x{00}-\x{7F}]", "")
 
 
 @reusable
@@ -105,29 +94,19 @@ def strip_unprintable(c: Column | str) -> Column:
 
 
 def slug_text(name: str) -> str:
-    """Snake-case one header (driver-side, for column names).
+    """A column name for a header: its words of letters and digits, folded to ASCII, in lower case, joined by ``_``.
 
-    Strip accents, turn runs of characters other than ASCII letters and digits
-    into '_', trim '_', lower-case, prefix 'c_' before a leading digit and use
-    'col' when nothing is left.
+    Symbols separate words like spaces do. Names never start with a digit or are empty (``c_2023``, ``col``).
     """
-    import re
-
-    s = _fold_str(name)
-    s = re.sub(r"[^A-Za-z0-9]+", "_", s).strip("_").lower()
-    if s and s[0].isdigit():
-        s = "c_" + s
-    return s or "col"
-
-
-def _fold_str(s: str) -> str:
-    return "".join(_fold(ch) if ord(ch) >= 128 else ch for ch in s)
+    plain = "".join(ch if ch.isascii() else _fold(ch) or " " * (not unicodedata.combining(ch)) for ch in name)
+    words = re.findall("[a-z0-9]+", plain.lower())
+    return "_".join(["c"] * words[0][0].isdigit() + words) if words else "col"
 
 
 @reusable
 def slug(c: Column | str) -> Column:
     """Column form of :func:`slug_text`, for headers held as data."""
-    s = F.lower(F.regexp_replace(fold_accents(c), r"[^A-Za-z0-9]+", "_"))
-    s = F.regexp_replace(s, r"^_+|_+$", "")
-    s = F.when(s.rlike(r"^[0-9]"), F.concat(F.lit("c_"), s)).otherwise(s)
-    return F.when(s == "", F.lit("col")).otherwise(s)
+    words = F.regexp_extract_all(F.lower(F.regexp_replace(_folded(_col(c)), r"\p{M}", "")), F.lit("[a-z0-9]+"), F.lit(0))
+    joined = F.array_join(words, "_")
+    return F.when(F.size(words) == 0, "col").when(joined.rlike("^[0-9]"), F.concat(F.lit("c_"), joined)).otherwise(joined)
+

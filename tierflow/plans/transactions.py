@@ -357,6 +357,13 @@ def top_performers(txn: DataFrame, k: int = 10) -> DataFrame:
                          F.lit("TOP_PERFORMERS").alias("record_type"))
 
 
+def half_up(part: Column, whole: Column) -> Column:
+    """``part / whole`` (whole numbers, not negative) rounded half up to two decimals, once, from the exact ratio."""
+    part, whole = part.cast("decimal(30,0)"), whole.cast("decimal(20,0)")
+    doubled = 200 * part + whole
+    return ((doubled - doubled % (2 * whole)) / (2 * whole)).cast("decimal(30,0)").cast("double") / 100
+
+
 def quality_report(txn: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
     t = txn.withColumn("_score", quality_score())
     agg = t.groupBy("source_file").agg(
@@ -370,8 +377,7 @@ def quality_report(txn: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
         F.min("landed_at").alias("first_processed"), F.max("landed_at").alias("last_processed"))
 
     def pct(c: str) -> Column:
-        ratio = F.col(c).cast("decimal(38,0)") * 100 / F.col("total_records").cast("decimal(38,0)")
-        return F.round(ratio, 2).cast("double")
+        return half_up(F.col(c) * 100, F.col("total_records"))
 
     return agg.select(
         F.lit("TRUSTED").alias("processing_layer"), "source_file", "total_records", "id_complete",
@@ -404,7 +410,7 @@ def file_throughput(txn: DataFrame) -> DataFrame:
     return g.where(F.col("end_time") > F.col("start_time")).select(
         "source_file", "record_count", "start_time", "end_time",
         dur.cast("double").alias("duration_seconds"),
-        F.round(F.col("record_count").cast("decimal(38,6)") / dur, 2).cast("double").alias("records_per_second"))
+        half_up(F.col("record_count") * 1_000_000, micros).alias("records_per_second"))
 
 
 def quality_score_stats(txn: DataFrame) -> DataFrame:
