@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.common import read, small_side, stored, whole_text
-from tierflow.llm.hashing import SPACED_LOWER, Slice, mix, slices, window_hashes
+from tierflow.llm.hashing import SMALL_SLICE, SPACED_LOWER, Slice, mix, slices, window_hashes
 
 SHINGLE, SIMILAR = 5, 0.8
 BANDS, ROWS, CENTRES = 24, 5, 3
@@ -70,7 +70,7 @@ def prob_minhash(doc: np.ndarray, run: np.ndarray, weight: np.ndarray, docs: int
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A hash for each band, and a byte for each register."""
     for batch in batches:
-        for s in slices(batch["text"], SPACED_LOWER):
+        for s in slices(batch["text"], SPACED_LOWER, SMALL_SLICE):
             winner = prob_minhash(*shingles(s), s.docs)
             band = window_hashes(winner.ravel(), np.arange(0, winner.size, ROWS), ROWS).reshape(s.docs, BANDS)
             band = mix(band + np.arange(BANDS, dtype=np.uint64))
@@ -93,7 +93,7 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for s in slices(batch["text"], SPACED_LOWER):
+        for s in slices(batch["text"], SPACED_LOWER, SMALL_SLICE):
             doc, run, _ = shingles(s)
             parts = np.split((run >> np.uint64(16)).astype(np.uint32), np.searchsorted(doc, np.arange(1, s.docs)))
             yield pa.RecordBatch.from_arrays([batch["node"].slice(s.at, s.docs), pa.array([np.unique(x).tobytes() for x in parts], pa.binary())], ["node", "runs"])

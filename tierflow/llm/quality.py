@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm.common import fold, read, stored
-from tierflow.llm.hashing import SPACED_LOWER, slices
+from tierflow.llm.hashing import SMALL_SLICE, SPACED_LOWER, slices
 
 #: Weight of the pooled covariance, variance added to each statistic, and how far densities are trusted.
 SHRINKAGE, FLOOR, TRUST = 0.2, 0.02, 0.5
@@ -57,7 +57,7 @@ def statistics(s) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for s in slices(batch["text"], SPACED_LOWER):
+        for s in slices(batch["text"], SPACED_LOWER, SMALL_SLICE):
             x = statistics(s)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(s.at, s.docs), pa.ListArray.from_arrays(pa.array(np.arange(s.docs + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel()))],
@@ -144,7 +144,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for s in slices(batch.column(place), SPACED_LOWER):
+            for s in slices(batch.column(place), SPACED_LOWER, SMALL_SLICE):
                 yield batch.slice(s.at, s.docs).filter(pa.array(model.score(statistics(s)) >= KEEP_FROM))
 
     return docs.mapInArrow(run, docs.schema)
