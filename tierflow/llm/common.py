@@ -14,8 +14,9 @@ BROADCAST_BYTES = 32 << 20
 
 
 def short_batches(spark: SparkSession) -> None:
-    """Texts can be long, so fewer of them go to Python at once; this bounds the memory of its workers."""
+    """Rows can be long, so their bytes are limited, not only their number; this bounds the memory of Python's workers."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

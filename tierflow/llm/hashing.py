@@ -44,16 +44,19 @@ SPACED_LOWER[0] = 255
 ALNUM_LOWER = _byte_table(lambda c: 48 <= c <= 57 or 97 <= c <= 122 or c >= 128, lower=True)
 
 
-@lru_cache(maxsize=16)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+#: One table for each base, long enough for all slices but those of a single very long text.
+_kept_powers = lru_cache(maxsize=8)(_powers)
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64; longer tables are made in powers of two."""
-    return _powers(base, 1 << max(16, (n - 1).bit_length()))[:n]
+    """The first ``n`` powers of ``base`` modulo 2**64."""
+    return _kept_powers(base, SLICE_BYTES + 1)[:n] if n <= SLICE_BYTES + 1 else _powers(base, n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
