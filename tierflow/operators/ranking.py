@@ -10,8 +10,8 @@ same row numbers and running sums without that bottleneck:
 2. number rows and add up running sums within each (group, chunk);
 3. aggregate per (group, chunk) -- a table of at most groups x chunks rows --
    and turn it into per-chunk offsets with a window over that small table;
-4. add the offsets back with a join that adaptive execution broadcasts once it
-   has measured the offsets table.
+4. write the offsets and add them back with a join, which Spark plans as a
+   broadcast if the written table is small.
 """
 
 from __future__ import annotations
@@ -94,6 +94,8 @@ def sequence_within(df: DataFrame, group_cols: list[str], order: list[Column],
     if group_size:
         keep.append(group_size)
     offsets = offsets.select(*parts, *keep)
+    if stage:  # once written, its size is known when the join is planned
+        offsets = materialize(offsets, "offsets")
 
     joined = null_safe_join(local, offsets, parts)
     if not sums:

@@ -76,7 +76,10 @@ def registry_rows_since(registry: DataFrame, target_cutoff: _dt.datetime) -> Dat
 
 
 def bank_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_banks(read_table(spark, data_dir, "bank_registry"))
+    """Merge the registry into a new bank table and return the version written."""
+    from tierflow.session import run_folder
+
+    return merge_banks_table(spark, read_table(spark, data_dir, "bank_registry"), f"{run_folder(spark, 'banks')}/banks")
 
 
 def bank_rows_since(spark: SparkSession, data_dir: str,

@@ -71,10 +71,12 @@ def complaint_numbers(rows: DataFrame) -> DataFrame:
 
 
 def complaints_consolidate(spark, data_dir: str) -> DataFrame:
-    """Trusted complaints from the complaint rows in ``data_dir``."""
-    from tierflow.sources.layers import read_table
+    """Write the trusted complaints from the complaint rows in ``data_dir`` and return them as written."""
+    from tierflow.session import run_folder
+    from tierflow.sources.layers import read_table, write_layer
 
-    return consolidate_complaints(read_table(spark, data_dir, "complaint_rows"))
+    trusted = consolidate_complaints(read_table(spark, data_dir, "complaint_rows"))
+    return spark.read.parquet(write_layer(trusted, run_folder(spark, "complaints"), "trusted", "complaints"))
 
 
 #: Client counts that can exceed the integer range are read as long.

@@ -80,6 +80,14 @@ def merge_employers(target: DataFrame | None, staged: DataFrame) -> DataFrame:
     return merge_upsert(target, fresh, ["employer_sk"], ["data_atualizacao", "_source_table"])
 
 
+def merge_employers_table(spark, staged: DataFrame, table_path: str) -> DataFrame:
+    """Run one incremental merge of ``staged`` into the versioned employer table at
+    ``table_path`` and return the new current version."""
+    from tierflow.sources.layers import read_current, write_version
+
+    return spark.read.parquet(write_version(merge_employers(read_current(spark, table_path), staged), table_path))
+
+
 def employer_surrogate_keys(conformed: DataFrame) -> DataFrame:
     cleaned = conformed.select(*[clean_text(c).alias(c) for c in ("nome", "employer_name", "url", "segmento")])
     return cleaned.withColumn("employer_sk", surrogate_key("nome", "employer_name", "url", "segmento"))
@@ -97,5 +105,7 @@ def employers_consolidate(spark, data_dir: str) -> DataFrame:
 
 
 def employer_merge(spark, data_dir: str) -> DataFrame:
-    """The employer table a merge of both feeds into an empty target gives."""
-    return merge_employers(None, employers_consolidate(spark, data_dir))
+    """Merge both feeds into a new employer table and return the version written."""
+    from tierflow.session import run_folder
+
+    return merge_employers_table(spark, employers_consolidate(spark, data_dir), f"{run_folder(spark, 'employers')}/employers")

@@ -15,7 +15,7 @@ from tierflow.functions.text import strip_unprintable
 from tierflow.plans.banks import current_banks
 from tierflow.plans.complaints import COMPLAINT_FIELDS, consolidate_complaints
 from tierflow.plans.employers import FEED_COLUMNS, conform_feeds, read_feeds
-from tierflow.sources.layers import read_table
+from tierflow.sources.layers import materialize, read_table
 
 #: Complaint columns (raw text) in file order, as landed.
 RAW_COMPLAINT_COLUMNS = ["source_file", *COMPLAINT_FIELDS]
@@ -38,10 +38,21 @@ def fill_complaint_nulls(spark: SparkSession, data_dir: str, value: str = "null"
     return fill_text_nulls(rows, value, keep=("cnpj_if",))
 
 
+def full_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Full outer join on equal keys, without the key columns.
+
+    Rows with a NULL key match nothing. They are added after the join, so they
+    aren't shuffled for it, where all of them would meet in one task.
+    """
+    out = left.where(F.col(left_key).isNotNull()).join(
+        right.where(F.col(right_key).isNotNull()), F.col(left_key) == F.col(right_key), "full")
+    for side, key in ((left, left_key), (right, right_key)):
+        out = out.unionByName(side.where(F.col(key).isNull()), allowMissingColumns=True)
+    return out.drop(left_key, right_key)
+
+
 def full_join_on_id(complaints: DataFrame, banks: DataFrame) -> DataFrame:
-    c = complaints.withColumn("_k", _join_key("cnpj_if"))
-    b = banks.withColumn("_bk", _join_key("cnpj"))
-    return c.join(b, c["_k"] == b["_bk"], "full").drop("_k", "_bk")
+    return full_join(complaints.withColumn("_k", _join_key("cnpj_if")), banks.withColumn("_bk", _join_key("cnpj")), "_k", "_bk")
 
 
 def complaint_bank_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +68,7 @@ def full_join_on_name(employers: DataFrame, banks: DataFrame, employer_col: str
     or empty values never match."""
     e = employers.withColumn("_ek", F.when(F.col(employer_col) != "", F.col(employer_col)))
     b = banks.withColumn("_bk2", F.when(F.col(bank_col) != "", F.col(bank_col)))
-    return e.join(b, e["_ek"] == b["_bk2"], "full").drop("_ek", "_bk2")
+    return full_join(e, b, "_ek", "_bk2")
 
 
 def employer_bank_name_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +84,8 @@ def unify_outer(spark: SparkSession, data_dir: str, fill: str = "null") -> DataF
     Complaint text loses unprintable characters and is deduplicated before the
     tax-id join; the employer feeds are joined on their raw name against the
     literal bank key. ``nome`` and ``segmento`` come from the employer side and
-    ``cnpj`` from the bank side. 38 text columns.
+    ``cnpj`` from the bank side. Complaints without a bank keep their id in
+    ``cnpj_if``, which makes 38 text columns.
     """
     raw = read_table(spark, data_dir, "complaint_rows").select(*RAW_COMPLAINT_COLUMNS)
     raw = raw.select(*[strip_unprintable(c).alias(c) if c not in ("source_file", "cnpj_if") else F.col(c)
@@ -82,7 +94,7 @@ def unify_outer(spark: SparkSession, data_dir: str, fill: str = "null") -> DataF
     banks = current_banks(read_table(spark, data_dir, "bank_registry")).select(
         "cnpj", F.col("nome").alias("nome_banco"))
     banks = banks.withColumn("bank_key", name_key_literal("nome_banco"))
-    first = full_join_on_id(complaints, banks)
+    first = materialize(full_join_on_id(complaints, banks), "complaints_and_banks")
     employer_cols = [c for c in FEED_COLUMNS if c not in ("source_file", "loaded_at", "cnpj")]
     employers = conform_feeds(read_feeds(spark, data_dir)).select(*employer_cols)
     employers = fill_text_nulls(employers, fill, keep=("nome",))

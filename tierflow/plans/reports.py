@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.plans import transactions as T
+from tierflow.session import run_folder
+from tierflow.sources.layers import write_layer
 
 
 def amount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,9 @@ def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.daily_category_summary(T.transactions(spark, data_dir))
+    """Write the summary as a delivery table and return it as written."""
+    summary = T.daily_category_summary(T.transactions(spark, data_dir))
+    return spark.read.parquet(write_layer(summary, run_folder(spark, "daily_categories"), "delivery", "daily_category_summary"))
 
 
 def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
