@@ -78,7 +78,8 @@ def test_repeated_passages(docs, texts):
     assert {k: (r.n_words, r.n_removed, r.text) for k, r in by_id(repeated_passages.remove_repeated_passages(docs)).items()} == want
 
 
-def test_near_duplicates(docs, texts):
+def near_classes(texts):
+    """The least id of each text's class, from comparing all pairs."""
     sets = {k: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := words(v, r"[^\x20\x09-\x0D]+")) else set() for k, v in texts.items()}
     root = {k: k for k in texts}
     for a in texts:
@@ -86,10 +87,28 @@ def test_near_duplicates(docs, texts):
             if (texts[a] or "") == (texts[b] or "") or sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = {k: low if r == high else r for k, r in root.items()}
+    return root
+
+
+def test_near_duplicates(docs, texts):
+    root = near_classes(texts)
     assert {k: r.class_id for k, r in by_id(near_dedup.near_duplicates(docs)).items()} == root
     assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(docs).collect()) == sorted(set(root.values()))
 
 
+def test_crowded_buckets_without_a_common_centre(spark):
+    # made-up texts: most share half of their words and are no copies; among them are copies of each other
+    rng = random.Random(9)
+    prose = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    shared = prose(120)
+    texts = [shared + " " + prose(rng.choice([60, 80])) for _ in range(60)]
+    texts += [text + " more" for text in texts[::3]]
+    rng.shuffle(texts)
+    texts = dict(enumerate(texts))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {k: r.class_id for k, r in by_id(near_dedup.near_duplicates(docs)).items()} == near_classes(texts)
+
+
 def test_decontamination(spark, docs, texts):
     items = [(1, " ".join(words(texts[8])[20:60])), (2, "one"), (3, None), (4, " ".join(words(texts[8])[20:40]))]
     runs = {}

@@ -7,12 +7,16 @@ Runs stop sending once they are later than all registers of their text. Two
 texts share a register's winner with the probability Jaccard similarity of
 their weights, so texts that agree on a band of registers are candidates.
 
-Equal texts count as one. In each bucket, however large, texts are compared
-with its ``CENTRES`` most connected members, not all with all; the most
-connected text of a family of copies is the one that the others derive from.
-A candidate pair becomes a link if its sets of runs have a Jaccard similarity
-of ``SIMILAR`` or more. Linked texts form a class; its smallest ``doc_id``
-names it and stays (null ids come last).
+Equal texts count as one. In each bucket, however large, texts are first
+compared with its ``CENTRES`` most connected members; the most connected text
+of a family of copies is the one that the others derive from. A candidate pair
+becomes a link if its sets of runs have a Jaccard similarity of ``SIMILAR`` or
+more. Buckets whose texts aren't all linked by then go on with twice as many
+centres, taken from the texts outside the bucket's largest class, until every
+pair has been compared or lies in one class. So classes are those of comparing
+all pairs of each bucket, at a cost that grows with the rows of a family of
+copies and not with its square. Linked texts form a class; its smallest
+``doc_id`` names it and stays (null ids come last).
 
 Null texts count as empty. Texts of fewer words than a run are one run; texts
 without words are linked to equal texts only. An empty table gives no rows.
@@ -111,36 +115,73 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidates(prints: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of different texts: each member of a bucket with its centres."""
+def crowds(prints: DataFrame) -> DataFrame:
+    """The buckets that several texts share, each text as its own ``root``, with how many others it meets in all buckets."""
     rows = prints.select("node", F.explode("bands").alias("bucket")).distinct()
     size = rows.groupBy("bucket").count().where("count > 1")
     shared = stored(rows.join(size, "bucket"), "buckets")
     known = shared.groupBy("node").agg(F.sum("count").alias("known"))
-    order = Window.partitionBy("bucket").orderBy(F.desc("known"), "node")
-    centres = shared.join(known, "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
-    pairs = shared.join(centres.select("bucket", F.col("node").alias("centre")), "bucket").where("node <> centre")
+    return stored(shared.join(known, "node").select("bucket", "node", "known", F.col("node").alias("root"), F.lit(False).alias("settled")), "crowds")
+
+
+def first_members(crowd: DataFrame, centres: int) -> DataFrame:
+    """The ``centres`` texts of each bucket to compare the others with: unsettled ones first, then the best connected."""
+    order = Window.partitionBy("bucket").orderBy("settled", F.desc("known"), "node")
+    chosen = crowd.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
+    return stored(chosen.select("bucket", F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centres")
+
+
+def candidates(crowd: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of texts that aren't linked yet: each member of a bucket with its centres."""
+    pairs = crowd.join(chosen, "bucket").where("root <> centre_root")
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
+def unsettled(crowd: DataFrame, chosen: DataFrame, roots: DataFrame) -> DataFrame:
+    """What is left to compare: buckets of several classes, without the centres, which have met all others."""
+    rest = crowd.join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti").drop("root", "settled")
+    rest = stored(rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rest")
+    largest = rest.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    return stored(rest.join(largest, "bucket").select("bucket", "node", "known", "root", (F.col("root") == F.col("largest")).alias("settled")), "crowds")
+
+
 def both_sides(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(values.select(F.col("node").alias(side), F.col(name).alias(f"{name}_{side}")), side)
     return pairs.select("a", "b", f"{name}_a", f"{name}_b")
 
 
-def links(docs: DataFrame, prints: DataFrame) -> DataFrame:
-    """Pairs of different texts (by hash) that are similar enough."""
-    pairs = candidates(prints)
+def similar(docs: DataFrame, prints: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of texts (by hash) that are similar enough."""
+    pairs = stored(pairs, "pairs")
     signs = prints.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").groupBy("node").agg(F.min("signs").alias("signs"))
     close = stored(both_sides(pairs, signs, "signs").mapInArrow(_agreeing, "a long, b long"), "candidates")
+    if close.isEmpty():
+        return close
     asked = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # the sets come from one copy of each text
     copies = prints.join(asked, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("copy"))
     texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("node"), whole_text().alias("text"))
     copy = texts.join(small_side(stored(copies, "copies"), 32), "node").where(F.col("doc_id").eqNullSafe(F.col("copy")))
     runs = stored(copy.select("node", "text").mapInArrow(_sets, "node long, runs binary"), "runs").dropDuplicates(["node"])
-    return both_sides(close, runs, "runs").mapInArrow(_verified, "a long, b long")
+    return stored(both_sides(close, runs, "runs").mapInArrow(_verified, "a long, b long"), "verified")
+
+
+def links(docs: DataFrame, prints: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links that connect all texts of each class, and the ``root`` of each linked text."""
+    crowd, centres = crowds(prints), CENTRES
+    chosen = first_members(crowd, centres)
+    found = similar(docs, prints, candidates(crowd, chosen))
+    roots = components(found)
+    while not (crowd := unsettled(crowd, chosen, roots)).isEmpty():
+        centres *= 2
+        chosen = first_members(crowd, centres)
+        new = similar(docs, prints, candidates(crowd, chosen))
+        if not new.isEmpty():
+            found = found.union(new)
+            roots = components(found)
+    return found, roots
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -163,14 +204,14 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: its class (the ``doc_id`` that stays), the links of its text, and whether it stays."""
+    """One row per document: its class (the ``doc_id`` that stays), the links found for its text, and whether it stays."""
     texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("node"), whole_text().alias("text"))
     prints = stored(texts.mapInArrow(_signed, "doc_id long, node long, bands array<long>, signs binary"), "signatures")
-    found = stored(links(docs, prints), "verified")
+    found, roots = links(docs, prints)
     degree = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     nodes = prints.groupBy("node").agg(F.min("doc_id").alias("least"))
     root = F.coalesce("root", "node")
-    nodes = stored(nodes.join(components(found), "node", "left").withColumn("root", root).join(degree, "node", "left"), "nodes")
+    nodes = stored(nodes.join(roots, "node", "left").withColumn("root", root).join(degree, "node", "left"), "nodes")
     classes = nodes.groupBy("root").agg(F.min("least").alias("class_id"))
     named = nodes.join(classes, "root").select("node", "class_id", F.coalesce("links", F.lit(0)).alias("links"))
     return prints.select("doc_id", "node").join(named, "node").select(
