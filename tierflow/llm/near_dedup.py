@@ -11,11 +11,11 @@ Equal texts count as one. In each bucket, however large, texts are first
 compared with its ``CENTRES`` most connected members; the most connected text
 of a family of copies is the one that the others derive from. A candidate pair
 becomes a link if its sets of runs have a Jaccard similarity of ``SIMILAR`` or
-more. Buckets whose texts aren't all linked by then go on with twice as many
-centres, taken from the texts outside the bucket's largest class, until every
-pair has been compared or lies in one class. So classes are those of comparing
-all pairs of each bucket, at a cost that grows with the rows of a family of
-copies and not with its square. Linked texts form a class; its smallest
+more. In buckets whose texts aren't all linked by then, each text outside the
+largest class is compared with all members, by registers and in blocks of
+about ``BLOCK`` texts, so no candidate is left out and pairs are only emitted
+if they are close. A family of copies thus costs as much as its rows; only
+texts that share a bucket and are no copies cost one comparison a pair. Linked texts form a class; its smallest
 ``doc_id`` names it and stays (null ids come last).
 
 Null texts count as empty. Texts of fewer words than a run are one run; texts
@@ -35,7 +35,7 @@ from tierflow.llm.common import read, small_side, stored, whole_text
 from tierflow.llm.hashing import SMALL_SLICE, SPACED_LOWER, Slice, mix, slices, window_hashes
 
 SHINGLE, SIMILAR = 5, 0.8
-BANDS, ROWS, CENTRES = 24, 5, 3
+BANDS, ROWS, CENTRES, BLOCK = 24, 5, 3, 1000
 REGISTERS = BANDS * ROWS
 
 #: Pairs whose registers agree this much less than ``SIMILAR`` (five standard errors) aren't verified.
@@ -72,10 +72,11 @@ def prob_minhash(doc: np.ndarray, run: np.ndarray, weight: np.ndarray, docs: int
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash for each band, and a byte for each register."""
+    """A hash for each band, a byte for each register, and the number of distinct runs."""
     for batch in batches:
         for s in slices(batch["text"], SPACED_LOWER, SMALL_SLICE):
-            winner = prob_minhash(*shingles(s), s.docs)
+            doc, run, weight = shingles(s)
+            winner = prob_minhash(doc, run, weight, s.docs)
             band = window_hashes(winner.ravel(), np.arange(0, winner.size, ROWS), ROWS).reshape(s.docs, BANDS)
             band = mix(band + np.arange(BANDS, dtype=np.uint64))
             some = np.diff(s.first) > 0
@@ -83,8 +84,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             signs = [x.tobytes() for x in (mix(winner) & np.uint64(255)).astype(np.uint8)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(s.at, s.docs), batch["node"].slice(s.at, s.docs),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(band[some].ravel().view(np.int64))), pa.array(signs, pa.binary())],
-                ["doc_id", "node", "bands", "signs"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(band[some].ravel().view(np.int64))), pa.array(signs, pa.binary()),
+                 pa.array(np.bincount(doc, minlength=s.docs), pa.int64())],
+                ["doc_id", "node", "bands", "signs", "size"])
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +97,21 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
 
+def _close_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the registers of all texts of one block with all of another, if their classes differ."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            node, root, size = (np.array([x[c] for x in row["members"]], np.int64) for c in ("node", "root", "size"))
+            signs = np.frombuffer(b"".join(x["signs"] for x in row["members"]), np.uint8).reshape(-1, REGISTERS)
+            close = [np.empty((2, 0), np.int64)]
+            for x in row["apart"]:
+                agree = (signs == np.frombuffer(x["signs"], np.uint8)).mean(1)
+                fits = np.minimum(size, x["size"]) >= SIMILAR * np.maximum(size, x["size"])  # no similar sets differ more in size
+                near = node[fits & (agree >= LEAST_ESTIMATE) & (root != x["root"])]
+                close.append(np.stack([np.minimum(near, x["node"]), np.maximum(near, x["node"])]))
+            yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.concatenate(close, axis=1)], ["a", "b"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for s in slices(batch["text"], SPACED_LOWER, SMALL_SLICE):
@@ -116,34 +133,41 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def crowds(prints: DataFrame) -> DataFrame:
-    """The buckets that several texts share, each text as its own ``root``, with how many others it meets in all buckets."""
+    """The buckets that several texts share."""
     rows = prints.select("node", F.explode("bands").alias("bucket")).distinct()
-    size = rows.groupBy("bucket").count().where("count > 1")
-    shared = stored(rows.join(size, "bucket"), "buckets")
-    known = shared.groupBy("node").agg(F.sum("count").alias("known"))
-    return stored(shared.join(known, "node").select("bucket", "node", "known", F.col("node").alias("root"), F.lit(False).alias("settled")), "crowds")
+    return stored(rows.join(rows.groupBy("bucket").count().where("count > 1"), "bucket"), "buckets")
 
 
-def first_members(crowd: DataFrame, centres: int) -> DataFrame:
-    """The ``centres`` texts of each bucket to compare the others with: unsettled ones first, then the best connected."""
-    order = Window.partitionBy("bucket").orderBy("settled", F.desc("known"), "node")
-    chosen = crowd.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
-    return stored(chosen.select("bucket", F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centres")
+def most_connected(crowd: DataFrame) -> DataFrame:
+    """The ``CENTRES`` texts of each bucket that meet most others in all their buckets."""
+    known = crowd.groupBy("node").agg(F.sum("count").alias("known"))
+    order = Window.partitionBy("bucket").orderBy(F.desc("known"), "node")
+    places = crowd.join(known, "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
+    return stored(places.select("bucket", F.col("node").alias("centre")), "centres")
 
 
-def candidates(crowd: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of texts that aren't linked yet: each member of a bucket with its centres."""
-    pairs = crowd.join(chosen, "bucket").where("root <> centre_root")
-    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+def close_to_centres(crowd: DataFrame, centres: DataFrame, signs: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of a bucket's member and a centre whose registers agree well enough."""
+    pairs = crowd.join(centres, "bucket").where("node <> centre")
+    pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    return both_sides(pairs, signs, "signs").mapInArrow(_agreeing, "a long, b long")
 
 
-def unsettled(crowd: DataFrame, chosen: DataFrame, roots: DataFrame) -> DataFrame:
-    """What is left to compare: buckets of several classes, without the centres, which have met all others."""
-    rest = crowd.join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti").drop("root", "settled")
-    rest = stored(rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rest")
+def close_in_crowds(crowd: DataFrame, centres: DataFrame, roots: DataFrame, signs: DataFrame) -> DataFrame:
+    """Such pairs of the texts of a bucket that are neither centres nor linked by them."""
+    rest = crowd.where(F.col("count") > CENTRES + 1).join(centres.withColumnRenamed("centre", "node"), ["bucket", "node"], "left_anti")
+    rest = stored(rest.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")), "rest")
     largest = rest.groupBy("bucket", "root").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    return stored(rest.join(largest, "bucket").select("bucket", "node", "known", "root", (F.col("root") == F.col("largest")).alias("settled")), "crowds")
+        F.max(F.struct("count", "root"))["root"].alias("largest"), F.sum("count").alias("texts"), F.count("*").alias("classes")).where("classes > 1")
+    block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("texts") / BLOCK))
+    rest = stored(rest.join(largest, "bucket").join(signs, "node").withColumn("block", block), "crowds")
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("bucket", F.col("block").alias(f"{name}_block")).agg(F.collect_list(F.struct("node", "root", "signs", "size")).alias(name))
+
+    both = blocks(rest, "members").join(blocks(rest.where("root <> largest"), "apart"), "bucket")
+    dealt = both.repartition("bucket", "members_block", "apart_block").select("members", "apart")
+    return dealt.mapInArrow(_close_in_blocks, "a long, b long").distinct()
 
 
 def both_sides(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -152,11 +176,9 @@ def both_sides(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     return pairs.select("a", "b", f"{name}_a", f"{name}_b")
 
 
-def similar(docs: DataFrame, prints: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of texts (by hash) that are similar enough."""
-    pairs = stored(pairs, "pairs")
-    signs = prints.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").groupBy("node").agg(F.min("signs").alias("signs"))
-    close = stored(both_sides(pairs, signs, "signs").mapInArrow(_agreeing, "a long, b long"), "candidates")
+def similar(docs: DataFrame, prints: DataFrame, close: DataFrame) -> DataFrame:
+    """The pairs of texts (by hash) whose sets of runs are similar enough."""
+    close = stored(close, "candidates")
     if close.isEmpty():
         return close
     asked = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -170,18 +192,17 @@ def similar(docs: DataFrame, prints: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def links(docs: DataFrame, prints: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links that connect all texts of each class, and the ``root`` of each linked text."""
-    crowd, centres = crowds(prints), CENTRES
-    chosen = first_members(crowd, centres)
-    found = similar(docs, prints, candidates(crowd, chosen))
+    crowd = crowds(prints)
+    centres = most_connected(crowd)
+    met = crowd.select("node").distinct()
+    signs = stored(prints.join(met, "node", "left_semi").groupBy("node").agg(F.min("signs").alias("signs"), F.min("size").alias("size")), "signs")
+    found = similar(docs, prints, close_to_centres(crowd, centres, signs))
     roots = components(found)
-    while not (crowd := unsettled(crowd, chosen, roots)).isEmpty():
-        centres *= 2
-        chosen = first_members(crowd, centres)
-        new = similar(docs, prints, candidates(crowd, chosen))
-        if not new.isEmpty():
-            found = found.union(new)
-            roots = components(found)
-    return found, roots
+    more = similar(docs, prints, close_in_crowds(crowd, centres, roots, signs))
+    if more.isEmpty():
+        return found, roots
+    found = found.union(more)
+    return found, components(found)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -206,7 +227,7 @@ def components(edges: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: its class (the ``doc_id`` that stays), the links found for its text, and whether it stays."""
     texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("node"), whole_text().alias("text"))
-    prints = stored(texts.mapInArrow(_signed, "doc_id long, node long, bands array<long>, signs binary"), "signatures")
+    prints = stored(texts.mapInArrow(_signed, "doc_id long, node long, bands array<long>, signs binary, size long"), "signatures")
     found, roots = links(docs, prints)
     degree = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     nodes = prints.groupBy("node").agg(F.min("doc_id").alias("least"))
