@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tierflow.llm import (decontamination, exact_dedup, language, lattice_lm, licenses, near_dedup, packing, quality,
                           repeated_passages, token_files)
+from tierflow.llm.encoder import WordEncoder, leading_space_words, spaced_words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id long, text string, lang string, source string, node long, hash string, score string"
@@ -150,6 +151,19 @@ def test_token_ids(spark, docs, texts, tmp_path, name):
         assert [p[0] for p in parts] == np.cumsum([0, *(p[1] for p in parts)])[:-1].tolist() and sum(p[1] for p in parts) <= 2048
 
 
+def ids_in_words_and_whole(name, split, texts):
+    words = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), split)
+    ids, counts = words.encode(texts)
+    return [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])], [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_keep_marks_and_separators_of_the_whole_text():
+    # made-up texts: letters that end in a mark once normalised, before signs; control characters that aren't white space
+    texts = ["GEZİ, yol", "\u0958, b", "é, ß. x", "a\x1cb", "a,\x1f b", "\x1d", "a,\t\x1e\n b; "]
+    got, want = ids_in_words_and_whole("word_bpe_49k.json", spaced_words, texts)
+    assert got == want
+
+
 def test_licenses(docs):
     got = by_id(licenses.scan_licenses(docs))
     assert (got[4].base_labels, got[4].first_word, got[4].score) == ("mit", 0, 1.0)

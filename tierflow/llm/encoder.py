@@ -18,14 +18,20 @@ import pyarrow.compute as pc
 #: Characters of text handled at once, and words kept, by one worker.
 CHUNK_CHARS, KEPT_WORDS = 1 << 20, 600_000
 
-#: Between a character and single white space; before signs that end a word of letters or digits.
+#: Between a character and single white space; before signs that end a word. Signs are cut off after these letters only:
+#: others can become a letter and a mark when the tokenizer normalises them, and the mark then belongs to the signs.
 _GAP = re.compile(r"(?<=\S)(?=[ \n]\S)")
-_SIGNS = re.compile(r"([!-&(-/:-@\[-^`{-~](?<=[^\W_].)[!-&(-/:-@\[-^`{-~]*)(?=\s)")
+_SIGNS = re.compile(r"([!-&(-/:-@\[-^`{-~](?<=[A-Za-z0-9À-ÖØ-öø-ÿ].)[!-&(-/:-@\[-^`{-~]*)(?=[ \n])")
+
+#: Python splits at these too, but for tokenizers they are signs.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_SPACE = re.compile(rf"[^\S{_SEPARATORS}]+")
 
 
 def spaced_words(text: str) -> list[str]:
     """Words, and the signs that end them, for encoders that drop white space."""
-    return _SIGNS.sub(r" \1", text).split()
+    text = _SIGNS.sub(r" \1", text)
+    return _SPACE.split(text) if any(c in text for c in _SEPARATORS) else text.split()
 
 
 def leading_space_words(text: str) -> list[str]:
