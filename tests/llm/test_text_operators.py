@@ -164,6 +164,13 @@ def test_words_keep_marks_and_separators_of_the_whole_text():
     assert got == want
 
 
+def test_words_keep_runs_of_white_space_whole():
+    # made-up texts: as many words as if single spaces parted them, but with runs of white space
+    texts = ["Name:\tX\nAge:\tY\n\n", "a\u00a0b  c", "\ta\tb\tc  d, \n", "one, two\nthree.", " a\tb", ""]
+    got, want = ids_in_words_and_whole("byte_bpe_50k.json", leading_space_words, texts)
+    assert got == want
+
+
 def test_licenses(docs):
     got = by_id(licenses.scan_licenses(docs))
     assert (got[4].base_labels, got[4].first_word, got[4].score) == ("mit", 0, 1.0)

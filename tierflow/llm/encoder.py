@@ -36,7 +36,7 @@ def spaced_words(text: str) -> list[str]:
 
 def leading_space_words(text: str) -> list[str]:
     """Words that keep the white space before them, and the signs that end them; joined, they are the text."""
-    if len(text.split()) != text.count(" ") + text.count("\n") + 1 or "\0" in text:
+    if " ".join(text.split()) != text.replace("\n", " ") or "\0" in text:  # not only single spaces and line ends between words
         return _GAP.split(text) if text else []
     return _SIGNS.sub("\0\\1", text).replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
