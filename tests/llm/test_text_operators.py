@@ -110,6 +110,14 @@ def test_crowded_buckets_without_a_common_centre(spark):
     assert {k: r.class_id for k, r in by_id(near_dedup.near_duplicates(docs)).items()} == near_classes(texts)
 
 
+def test_near_copies_that_differ_in_repeated_lines(spark):
+    # made-up texts: each also with a line added 40 times
+    prose = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [prose(f"t{i}w", 300) + "\n" + line for i in range(6) for line in ("", (prose("line", 7) + "\n") * 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {k: r.class_id for k, r in by_id(near_dedup.near_duplicates(docs)).items()} == {k: k - k % 2 for k in range(12)}
+
+
 def test_decontamination(spark, docs, texts):
     items = [(1, " ".join(words(texts[8])[20:60])), (2, "one"), (3, None), (4, " ".join(words(texts[8])[20:40]))]
     runs = {}

@@ -1,11 +1,11 @@
 """Near-duplicate texts by ProbMinHash, banding and exact verification.
 
-A text is its runs of ``SHINGLE`` words (A-Z in lower case), each weighted by
-how often it occurs. Every run sends arrivals of a Poisson process with its
-weight as rate; each arrival picks a register, and the earliest one wins it.
+A text is its set of runs of ``SHINGLE`` words (A-Z in lower case); how often
+a run occurs doesn't count. Every run sends arrivals of a Poisson process with
+the same rate; each arrival picks a register, and the earliest one wins it.
 Runs stop sending once they are later than all registers of their text. Two
-texts share a register's winner with the probability Jaccard similarity of
-their weights, so texts that agree on a band of registers are candidates.
+texts share a register's winner with a probability of the Jaccard similarity
+of their sets, so texts that agree on a band of registers are candidates.
 
 Equal texts count as one. In each bucket, however large, texts are first
 compared with its ``CENTRES`` most connected members; the most connected text
@@ -42,32 +42,32 @@ REGISTERS = BANDS * ROWS
 LEAST_ESTIMATE = SIMILAR - 5 * (SIMILAR * (1 - SIMILAR) / REGISTERS) ** 0.5
 
 
-def shingles(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, 48-bit hash and count of the distinct runs of words of a slice, in this order."""
+def shingles(s: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Document and 48-bit hash of the distinct runs of words of a slice, in this order."""
     run, at = s.windows(SHINGLE)
     doc = np.searchsorted(s.first, at, "right") - 1
     words = np.diff(s.first)
     for n in range(1, SHINGLE):
         short = np.flatnonzero(words == n)
         run, doc = np.concatenate([run, window_hashes(s.word, s.first[short], n)]), np.concatenate([doc, short])
-    keys, counts = np.unique((doc.astype(np.uint64) << np.uint64(48)) | (run >> np.uint64(16)), return_counts=True)
-    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), counts
+    keys = np.unique((doc.astype(np.uint64) << np.uint64(48)) | (run >> np.uint64(16)))
+    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1)
 
 
-def prob_minhash(doc: np.ndarray, run: np.ndarray, weight: np.ndarray, docs: int) -> np.ndarray:
+def prob_minhash(doc: np.ndarray, run: np.ndarray, docs: int) -> np.ndarray:
     """The run that wins each register of each document."""
     first, winner = np.full(docs * REGISTERS, np.inf), np.zeros(docs * REGISTERS, np.uint64)
     time, arrival = np.zeros(len(run)), 0
     while len(run):
         arrival += 1
         draw = mix(run + np.uint64(arrival * 0x9E3779B97F4A7C15 % (1 << 64)))
-        time = time - np.log(((draw >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)) / weight
+        time = time - np.log(((draw >> np.uint64(12)).astype(float) + 0.5) / (1 << 52))
         register = doc * REGISTERS + (mix(draw) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(first, register, time)
         won = time == first[register]
         winner[register[won]] = run[won]
         going = time < first.reshape(docs, REGISTERS).max(1)[doc]
-        doc, run, weight, time = doc[going], run[going], weight[going], time[going]
+        doc, run, time = doc[going], run[going], time[going]
     return winner.reshape(docs, REGISTERS)
 
 
@@ -75,8 +75,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A hash for each band, a byte for each register, and the number of distinct runs."""
     for batch in batches:
         for s in slices(batch["text"], SPACED_LOWER, SMALL_SLICE):
-            doc, run, weight = shingles(s)
-            winner = prob_minhash(doc, run, weight, s.docs)
+            doc, run = shingles(s)
+            winner = prob_minhash(doc, run, s.docs)
             band = window_hashes(winner.ravel(), np.arange(0, winner.size, ROWS), ROWS).reshape(s.docs, BANDS)
             band = mix(band + np.arange(BANDS, dtype=np.uint64))
             some = np.diff(s.first) > 0
@@ -115,7 +115,7 @@ def _close_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for s in slices(batch["text"], SPACED_LOWER, SMALL_SLICE):
-            doc, run, _ = shingles(s)
+            doc, run = shingles(s)
             parts = np.split((run >> np.uint64(16)).astype(np.uint32), np.searchsorted(doc, np.arange(1, s.docs)))
             yield pa.RecordBatch.from_arrays([batch["node"].slice(s.at, s.docs), pa.array([np.unique(x).tobytes() for x in parts], pa.binary())], ["node", "runs"])
 
