@@ -118,6 +118,16 @@ def test_near_copies_that_differ_in_repeated_lines(spark):
     assert {k: r.class_id for k, r in by_id(near_dedup.near_duplicates(docs)).items()} == {k: k - k % 2 for k in range(12)}
 
 
+def test_one_of_near_copies_that_share_an_id_stays(spark):
+    # made-up texts: two near copies with the same id, two without ids, and two of which one has none
+    prose = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    rows = [(i, prose(name) + end) for name, ids in (("a", (1, 1)), ("b", (None, None)), ("c", (None, 2))) for i, end in zip(ids, ("", " more"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_dedup.drop_near_duplicates(docs).collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 1), ("b", None), ("c", 2)]
+    assert near_dedup.near_duplicates(docs).where("kept").count() == 3
+
+
 def test_decontamination(spark, docs, texts):
     items = [(1, " ".join(words(texts[8])[20:60])), (2, "one"), (3, None), (4, " ".join(words(texts[8])[20:40]))]
     runs = {}

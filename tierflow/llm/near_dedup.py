@@ -233,10 +233,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = prints.groupBy("node").agg(F.min("doc_id").alias("least"))
     root = F.coalesce("root", "node")
     nodes = stored(nodes.join(roots, "node", "left").withColumn("root", root).join(degree, "node", "left"), "nodes")
-    classes = nodes.groupBy("root").agg(F.min("least").alias("class_id"))
-    named = nodes.join(classes, "root").select("node", "class_id", F.coalesce("links", F.lit(0)).alias("links"))
+    stays = F.min(F.struct(F.col("least").isNull(), "least", "node"))  # different texts can share an id
+    classes = nodes.groupBy("root").agg(stays["least"].alias("class_id"), stays["node"].alias("stays"))
+    named = nodes.join(classes, "root").select("node", "class_id", "stays", F.coalesce("links", F.lit(0)).alias("links"))
     return prints.select("doc_id", "node").join(named, "node").select(
-        "doc_id", "class_id", "links", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"), "node")
+        "doc_id", "class_id", "links", ((F.col("node") == F.col("stays")) & F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("kept"), "node")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
