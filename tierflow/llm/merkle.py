@@ -30,7 +30,7 @@ from tierflow.llm.common import small_side, stored
 from tierflow.operators.ranking import null_safe_join, sequence_within
 
 #: Levels between a node's row and the ancestor that it links to.
-RISE = 4
+RISE = 6
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 #: Hashes are kept as bytes; a parent hashes their hexadecimal text.
@@ -47,15 +47,15 @@ _STEPS = f"""transform(filter(sequence(0, {RISE - 1}), s -> s < rise), s -> name
     'right', if(shiftright(i, s) % 2 = 0, coalesce(get(layers[s], shiftright(i, s) + 1), x''), x'')))"""
 
 _CLIMB = f"""
-WITH RECURSIVE climb(doc_id, copy, tree, level, place, folded, siblings) AS (
-    SELECT doc_id, copy, tree, 0, place, present, x'' FROM {{leaves}}
+WITH RECURSIVE climb(doc_id, leaf, home, tree, level, place, folded, siblings) AS (
+    SELECT doc_id, leaf, tree, tree, 0, place, present, x'' FROM {{leaves}}
     UNION ALL
-    SELECT doc_id, copy, up_tree, up_level, up_place,
+    SELECT doc_id, leaf, home, up_tree, up_level, up_place,
            aggregate(steps, folded, (h, s) -> {_HASH.format("s.left || h || s.right")}),
            aggregate(steps, siblings, (a, s) -> a || s.left || s.right)
     FROM climb JOIN {{nodes}} AS node USING (tree, level, place)
 )
-SELECT doc_id, copy, folded, siblings FROM (SELECT * FROM climb LIMIT ALL) WHERE tree = -1"""
+SELECT doc_id, leaf, home AS tree, folded, siblings FROM (SELECT * FROM climb LIMIT ALL) WHERE tree = -1"""
 
 
 @dataclass
@@ -138,10 +138,11 @@ def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
     present = hashed_rows(docs).select("doc_id", "copy", F.col("leaf").alias("present"))
     known = manifest.leaves.select("doc_id", "copy", "tree", "place", "leaf")
     both = stored(known.join(present.withColumnsRenamed({"doc_id": "id", "copy": "n"}), F.expr("doc_id <=> id and copy = n"), "full").select(
-        F.coalesce("doc_id", "id").alias("doc_id"), F.coalesce("copy", "n").alias("copy"), "tree", "place", "leaf", "present"), "merkle-present")
-    climbed = docs.sparkSession.sql(_CLIMB, leaves=both.where("leaf is not null and present is not null"), nodes=manifest.nodes)
-    rows = null_safe_join(both, climbed, ["doc_id", "copy"], "left").join(
-        small_side(manifest.trees.select("tree", "subroot"), 64), "tree", "left")
+        F.coalesce("doc_id", "id").alias("doc_id"), "tree", "place", "leaf", "present"), "merkle-present")
+    paired = F.col("leaf").isNotNull() & F.col("present").isNotNull()
+    climbed = docs.sparkSession.sql(_CLIMB, leaves=both.where(paired), nodes=manifest.nodes)
+    alone = both.where(~paired).select("doc_id", "leaf", "tree", F.lit(None).cast("binary").alias("folded"), F.lit(None).cast("binary").alias("siblings"))
+    rows = climbed.unionByName(alone).join(small_side(manifest.trees.select("tree", "subroot"), 64), "tree", "left")
     root = F.lit(manifest.root)
     return rows.select("doc_id", "leaf", "subroot", root.alias("root"), "siblings", F.col("folded").alias("folded_root"),
                        F.coalesce(F.col("folded") == root, F.lit(False)).alias("verified"))
