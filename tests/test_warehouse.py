@@ -98,7 +98,21 @@ def test_flagship_load_writes_layers_and_checks(spark, sf001):
         assert spark.read.parquet(f"{root}/trusted/{name}").count() > 0
     report = {(r["check"], r["column_name"]): r for r in W.final_checks(out).collect()}
     assert len(report) == 49
-    assert not report[("type", "cnpj_if")]["passed"] and report[("type", "cnpj_if")]["severity"] == "warn"
+    assert not report[("type", "cnpj_if")]["passed"] and report[("type", "cnpj_if")]["severity"] == "warning"
+    assert report[("row_count", None)]["passed"] and report[("between", "cnpj_if")]["passed"]
+    stored = spark.read.parquet(f"{root}/delivery/checks")
+    assert {(r["check"], r["column_name"]): r["failures"] for r in stored.collect()} == {k: r["failures"] for k, r in report.items()}
+
+
+def test_delivery_keeps_rows_that_fail_checks(spark, sf0001):
+    inputs = W.load_inputs(spark, sf0001)
+    # Made-up fault: ratings out of range, and an id of more digits than the range of ids allows.
+    inputs = {**inputs, **{n: inputs[n].withColumn("geral", F.lit("9.9")) for n in ("employer_feed_segment", "employer_feed_taxid")}}
+    out = W.run_warehouse(spark, inputs, run_folder(spark, "test_failing_checks"))
+    assert out.count() == W.unify(*W.trusted_tables(inputs).values()).count() > 0
+    long_id = out.withColumn("cnpj_if", F.concat(F.lit("12.345.678/901234-567"), F.col("cnpj_if")))
+    failures = {(r["check"], r["column_name"]): r["failures"] for r in W.final_checks(long_id).collect()}
+    assert failures[("between", "geral")] == failures[("between", "cnpj_if")] == out.count()
 
 
 def test_flagship_fails_on_a_failing_check(spark, sf0001):
@@ -108,7 +122,7 @@ def test_flagship_fails_on_a_failing_check(spark, sf0001):
     inputs = {**inputs, "employer_feed_segment": feed,
               "employer_feed_taxid": inputs["employer_feed_taxid"].withColumn("geral", F.lit("9.9"))}
     with pytest.raises(ChecksFailed):
-        W.run_warehouse(spark, inputs, run_folder(spark, "test_flagship_fail"))
+        W.run_warehouse(spark, inputs, run_folder(spark, "test_flagship_fail"), enforce_checks=True)
 
 
 def test_join_audit_counts(spark, sf0001):

@@ -4,7 +4,8 @@ A suite is a list of :class:`Check`. Every row-level check of a suite becomes
 one conditional count inside a single aggregation, so a suite of fifty checks
 costs one scan (with partial aggregation before the shuffle), not fifty. Type
 checks read the schema only. The report has one row per check: ``check``,
-``column_name``, ``failures`` and ``passed``.
+``column_name`` (NULL for the table as a whole), ``failures``, ``passed`` and
+``severity``. Text is compared with number ranges by its digits.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ class Check:
 
     ``kind`` is 'not_null', 'accepted_values', 'regex', 'between', 'type' or
     'row_count'. ``severity`` 'error' makes :func:`enforce` fail the load;
-    'warn' only reports.
+    'warning' only reports.
     """
 
     kind: str
@@ -37,10 +38,6 @@ class Check:
     severity: str = "error"
     name: str = field(default="")
 
-    @property
-    def column_name(self) -> str:
-        return self.column if self.column is not None else "_table"
-
 
 def not_null(col: str, **kw) -> Check:
     return Check("not_null", col, **kw)
@@ -91,7 +88,7 @@ def _failure_sql(df: DataFrame, chk: Check) -> str:
         return f"count_if(NOT (CAST({c} AS STRING) RLIKE {_sql_text(chk.pattern)}))"
     if chk.kind == "between":
         if isinstance(df.schema[chk.column].dataType, T.StringType):
-            c = f"try_cast({c} AS DOUBLE)"
+            c = f"try_cast(regexp_replace({c}, '[^0-9]', '') AS DOUBLE)"
         conds = []
         if chk.low is not None:
             conds.append(f"{c} < {_sql_number(chk.low)}")
@@ -116,7 +113,7 @@ def run_checks(df: DataFrame, suite: list[Check]) -> DataFrame:
     """Evaluate ``suite`` over ``df`` in one aggregation; one report row per check."""
     one = df.agg(*[F.expr(f"CAST({_failure_sql(df, chk)} AS BIGINT) AS f{i}") for i, chk in enumerate(suite)])
     structs = ", ".join(
-        f"named_struct('check', {_sql_text(chk.kind)}, 'column_name', {_sql_text(chk.column_name)}, "
+        f"named_struct('check', {_sql_text(chk.kind)}, 'column_name', {'CAST(NULL AS STRING)' if chk.column is None else _sql_text(chk.column)}, "
         f"'failures', f{i}, 'severity', {_sql_text(chk.severity)})"
         for i, chk in enumerate(suite))
     report = one.selectExpr(f"inline(array({structs}))")
@@ -135,7 +132,7 @@ def enforce(report: DataFrame, what: str = "table") -> DataFrame:
     rows = report.collect()
     failed = [r for r in rows if not r["passed"] and r["severity"] == "error"]
     if failed:
-        listing = ", ".join(f"{r['check']}({r['column_name']})={r['failures']}" for r in failed)
+        listing = ", ".join(f"{r['check']}({r['column_name'] or 'table'})={r['failures']}" for r in failed)
         raise ChecksFailed(f"{what}: {len(failed)} check(s) failed: {listing}")
     return report
 

@@ -57,6 +57,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Complete versions of a versioned table, oldest first."""
     fs, p = _fs(spark, table_path)
