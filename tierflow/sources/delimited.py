@@ -35,8 +35,6 @@ EMPLOYERS = Dialect(sep="|", encoding="UTF-8", file_glob="*.csv")
 STANDARD = Dialect(sep=",", encoding="UTF-8", file_glob="*.csv")
 
 _UNNAMED = re.compile(r"^_c[0-9]+$")
-# Identifier columns keep their text (leading zeros matter).
-_ID_COLUMN = re.compile(r"(cnpj|cnpj_if|_id|^id)$")
 
 
 def _reader(spark: SparkSession, dialect: Dialect):
@@ -134,27 +132,3 @@ def standardize_files(spark: SparkSession, folder: str, dialect: Dialect, out: s
             .option("pathGlobFilter", "*.csv").schema(schema).csv(out))
     back = back.select(tag, *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])
     return back, spark.read.parquet(f"{out.rstrip('/')}/_ragged")
-
-
-def load_seeds(spark: SparkSession, folder: str, dialect: Dialect, table: str, out: str,
-               tag: str = "seed") -> DataFrame:
-    """Load every file of ``folder`` with column types inferred from the values
-    (columns ending in ``cnpj``/``id`` stay text), fully refreshed, as one table
-    partitioned by file (one partition per seed file). Returns per-seed row counts
-    and the inferred schema."""
-    inferred = _reader(spark, dialect).option("inferSchema", True).csv(folder).schema
-    fields = [T.StructField(f.name, T.StringType() if _ID_COLUMN.search(slug_text(f.name)) else f.dataType)
-              for f in inferred.fields]
-    raw = _reader(spark, dialect).schema(T.StructType(fields)).csv(folder)
-    named = F.col("source_file") if "source_file" in raw.columns else F.col("_metadata.file_name")
-    raw = raw.withColumn(tag, F.regexp_extract(F.regexp_extract(named, r"([^/]*)$", 1), r"^(.*?)(\.[^.]*)?$", 1))
-    raw = normalize_headers(raw.drop("source_file"), keep=(tag,))
-    raw.write.mode("errorifexists").partitionBy(tag).parquet(out)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=out, source="parquet")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    loaded = spark.table(table)
-    schema_txt = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in loaded.schema.fields if f.name != tag)
-    return loaded.groupBy(tag).agg(F.count(F.lit(1)).alias("row_count")) \
-        .select(F.lit(table).alias("table_name"), F.col(tag).alias("seed"), "row_count",
-                F.lit(schema_txt).alias("inferred_schema"))
