@@ -91,7 +91,7 @@ class Lattice:
     """Log10 probabilities of words, from those of pieces."""
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray):
-        keep = [i for i, p in enumerate(pieces) if p and b" " not in p[1:] and len(p.split()) == 1]
+        keep = [i for i, p in enumerate(pieces) if p == b" " or p and b" " not in p[1:] and len(p.split()) == 1]
         keys = np.array([self._hash(np.frombuffer(pieces[i], np.uint8)[None])[0, -1] for i in keep], np.uint64)
         order = np.argsort(keys)
         self.keys, self.scores = keys[order], scores[keep][order]
@@ -177,7 +177,7 @@ def _sums(head):
                 at = np.minimum(np.searchsorted(keys, word), len(keys) - 1)
                 frequent = (keys[at] == word)[inverse]
                 doc, place = s.doc_of_word(), at[inverse]
-                sums = [np.bincount(doc[frequent], v[place[frequent]], minlength=s.docs) for v in values]
+                sums = [np.bincount(doc[frequent], v[place[frequent]], minlength=s.docs).astype(float) for v in values]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(doc[~frequent], minlength=s.docs))])
                 rest = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(s.word[~frequent].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
