@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Characters of text handled at once, and words kept, by one worker.
-CHUNK_CHARS, KEPT_WORDS = 1 << 20, 600_000
+#: Characters of text handled at once, and words and their characters kept, by one worker.
+CHUNK_CHARS, KEPT_WORDS, KEPT_CHARS = 1 << 20, 600_000, 12_000_000
+#: Longer words are the first to be forgotten.
+LONG_WORD = 40
 
 #: Between a character and single white space; before signs that end a word. Signs are cut off after these letters only:
 #: others can become a letter and a mark when the tokenizer normalises them, and the mark then belongs to the signs.
@@ -42,7 +44,10 @@ def leading_space_words(text: str) -> list[str]:
 
 
 class WordEncoder:
-    """Ids of texts by a ``tokenizers`` file; strings of special tokens count as ordinary text."""
+    """Ids of texts by a ``tokenizers`` file, as its own ``encode`` gives them without added tokens.
+
+    A text that holds the string of a special token is encoded whole, as one word.
+    """
 
     def __init__(self, path: str, words: Callable[[str], list[str]]):
         from tokenizers import Tokenizer
@@ -50,24 +55,39 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words = words
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.content.strip()]
         self.at: dict[str, int] = {}
+        self.chars = 0
         self.begin, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _forget(self) -> None:
-        """Keep the half of the words that were met first, which has most of the frequent ones."""
-        kept = KEPT_WORDS // 2
-        self.at = dict(islice(self.at.items(), kept))
-        self.begin = self.begin[: kept + 1].copy()
-        self.ids = self.ids[: self.begin[-1]].copy()
+        """Keep the short ones among the half of the words that were met first, which has most of the frequent ones."""
+        kept = [w for w in islice(self.at, KEPT_WORDS // 2) if len(w) <= LONG_WORD]
+        self.ids, counts = self._gather(np.array([self.at[w] for w in kept], np.int64))
+        self.begin = np.concatenate([[0], np.cumsum(counts)])
+        self.at, self.chars = {w: i for i, w in enumerate(kept)}, sum(map(len, kept))
+
+    def _is_special(self, text: str) -> bool:
+        return any(s in text for s in self.special)
+
+    def _keep(self, words: list[str], counts: np.ndarray, ids: list[int]) -> None:
+        self.at.update(zip(words, range(len(self.begin) - 1, len(self.begin) - 1 + len(words))))
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(counts)])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
+        self.chars += sum(map(len, words))
 
     def _learn(self, words: list[str]) -> None:
         for i in range(0, len(words), 10_000):
             new = words[i: i + 10_000]
             out = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(out.word_ids, np.int64), minlength=len(new))
-            self.at.update(zip(new, range(len(self.begin) - 1, len(self.begin) - 1 + len(new))))
-            self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(counts)])
-            self.ids = np.concatenate([self.ids, np.array(out.ids, np.uint32)])
+            self._keep(new, np.bincount(np.array(out.word_ids, np.int64), minlength=len(new)), out.ids)
+
+    def _learn_whole(self, texts: list[str]) -> None:
+        self.tokenizer.encode_special_tokens = False
+        for text in texts:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self._keep([text], np.array([len(ids)]), ids)
+        self.tokenizer.encode_special_tokens = True
 
     def _gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = self.begin[at + 1] - self.begin[at]
@@ -77,9 +97,11 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
-        if len(self.at) > KEPT_WORDS:
+        if len(self.at) > KEPT_WORDS or self.chars > KEPT_CHARS:
             self._forget()
-        lists = [self.words(t) for t in texts]
+        special = {t for t in texts if self._is_special(t)}
+        self._learn_whole([t for t in special if t not in self.at])
+        lists = [[t] if t in special else self.words(t) for t in texts]
         words = [w for some in lists for w in some]
         at = np.fromiter(map(self.at.get, words, repeat(-1)), np.int64, len(words))
         if len(new := np.flatnonzero(at < 0)):

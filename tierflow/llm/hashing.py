@@ -16,7 +16,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+#: Also bounds the tables of powers that each Python worker keeps.
+SLICE_BYTES = 1 << 18
 #: For work that holds many arrays for each slice.
 SMALL_SLICE = 1 << 18
 

@@ -25,6 +25,8 @@ from tierflow.llm.common import read, small_side, stored, tokenizer_file
 from tierflow.llm.encoder import encoder, leading_space_words, text_chunks
 
 WINDOW, STEP, END_ID = 2048, 8, 1
+#: The length in steps, the Spark partition, and the place among the pieces of that length there.
+_RANKS = "steps int, part long, rank long"
 
 
 def _cut(path: str, window: int, end_id: int):
@@ -46,8 +48,9 @@ def _cut(path: str, window: int, end_id: int):
 
 def cut_texts(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Ids of each document, cut at multiples of ``window``; ``ids`` holds little-endian unsigned 32-bit integers."""
+    cut = _cut(tokenizer, window, end_id)
     return docs.select("doc_id", "text").mapInArrow(
-        _cut(tokenizer, window, end_id), "doc_id long, start long, length long, doc_tokens long, ids binary")
+        lambda batches: _ranked(cut(batches)), f"doc_id long, start long, length long, doc_tokens long, ids binary, {_RANKS}")
 
 
 def combinations(size: int) -> list[tuple[int, ...]]:
@@ -139,11 +142,12 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int
 
 
 def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the pieces of each length."""
     from pyspark import TaskContext
 
     seen, part = np.zeros(0, np.int64), TaskContext.get().partitionId()
     for batch in batches:
-        steps = batch["steps"].to_numpy(zero_copy_only=False).astype(np.int64)
+        steps = -(-batch["length"].to_numpy() // STEP)
         if not len(steps):
             continue
         seen = np.pad(seen, (0, max(0, steps.max() + 1 - len(seen))))
@@ -153,16 +157,14 @@ def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank[order] = np.arange(len(steps)) - np.repeat(np.cumsum(counts) - counts, counts)
         rank += seen[steps]
         seen = seen + counts
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(steps), part)), pa.array(rank)],
-                                         [*batch.schema.names, "part", "rank"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(steps.astype(np.int32)), pa.array(np.full(len(steps), part)), pa.array(rank)],
+                                         [*batch.schema.names, "steps", "part", "rank"])
 
 
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add to each piece its ``sequence_id`` and its ``offset`` there; the pieces of a sequence leave no gap."""
-    spark, names = pieces.sparkSession, pieces.columns
-    sized = pieces.withColumn("steps", F.ceil(F.col("length") / STEP).cast("int"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sized.schema.fields)
-    ranked = stored(sized.mapInArrow(_ranked, f"{kinds}, part long, rank long"), "pieces")
+    """Add to each piece of :func:`cut_texts` its ``sequence_id`` and its ``offset`` there; the pieces of a sequence leave no gap."""
+    spark, names = pieces.sparkSession, [c for c in pieces.columns if c not in ("steps", "part", "rank")]
+    ranked = stored(pieces, "pieces")
     counts = stored(ranked.groupBy("steps", "part").count(), "lengths")
     histogram = np.zeros(window // STEP + 1, np.int64)
     for row in counts.groupBy("steps").agg(F.sum("count").alias("n")).collect():  # a row for each length in steps
