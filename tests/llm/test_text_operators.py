@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -80,12 +81,12 @@ def test_repeated_passages(docs, texts):
 
 
 def near_classes(texts):
-    """The least id of each text's class, from comparing all pairs."""
-    sets = {k: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := words(v, r"[^\x20\x09-\x0D]+")) else set() for k, v in texts.items()}
+    """The least id of each text's class, from comparing the weighted runs of all pairs."""
+    sets = {k: Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if (w := words(v, r"[^\x20\x09-\x0D]+")) else Counter() for k, v in texts.items()}
     root = {k: k for k in texts}
     for a in texts:
         for b in range(a):
-            if (texts[a] or "") == (texts[b] or "") or sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            if (texts[a] or "") == (texts[b] or "") or sets[a] and (sets[a] & sets[b]).total() >= 0.8 * (sets[a] | sets[b]).total():
                 low, high = sorted((root[a], root[b]))
                 root = {k: low if r == high else r for k, r in root.items()}
     return root
@@ -114,8 +115,10 @@ def test_near_copies_that_differ_in_repeated_lines(spark):
     # made-up texts: each also with a line added 40 times
     prose = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     texts = [prose(f"t{i}w", 300) + "\n" + line for i in range(6) for line in ("", (prose("line", 7) + "\n") * 40)]
+    texts += [t + "\n" + prose("line", 7) for t in texts[1::2]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {k: r.class_id for k, r in by_id(near_dedup.near_duplicates(docs)).items()} == {k: k - k % 2 for k in range(12)}
+    got = {k: r.class_id for k, r in by_id(near_dedup.near_duplicates(docs)).items()}
+    assert got == near_classes(dict(enumerate(texts))) == {**{k: k for k in range(12)}, **{12 + i: 2 * i + 1 for i in range(6)}}
 
 
 def test_one_of_near_copies_that_share_an_id_stays(spark):
@@ -189,6 +192,36 @@ def test_words_keep_runs_of_white_space_whole():
     assert got == want
 
 
+@pytest.mark.parametrize("name, split", [("word_bpe_49k.json", spaced_words), ("byte_bpe_50k.json", leading_space_words)])
+def test_strings_of_special_tokens_are_encoded_as_the_tokenizer_does(name, split, monkeypatch):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    special = [t.content for t in plain.get_added_tokens_decoder().values()][0]
+    texts = ["before", f"a b{special}\nc {special}", "a b c", special, "x" * 300 + " b"]  # made-up texts
+    words = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), split)
+    monkeypatch.setattr("tierflow.llm.encoder.KEPT_CHARS", 100)
+    for _ in range(3):  # long words are forgotten in between
+        ids, counts = words.encode(texts)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        assert words.chars < 2000
+
+
+def test_every_text_has_a_finite_score(spark):
+    # made-up texts in several scripts, all held out but one, and batches of empty texts
+    texts = ["one two three two", None, "", "неизвестное слово", "未知的词 두 단어", "\x00 \U0001F600", "One two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    got = by_id(lattice_lm.score_texts(docs, F.col("doc_id") < 3, path))
+    learned = Counter(w for t in texts[:3] for w in [*words(t, r"[^\x20\x09-\x0D]+"), None])  # None: the end
+    total = learned.total() + 0.5 * (len(learned) + 1)
+    for k, text in enumerate(texts):
+        tokens = [*words(text, r"[^\x20\x09-\x0D]+"), None]
+        assert (got[k].n_tokens, got[k].n_known, got[k].train_tokens) == (len(tokens), sum(t in learned for t in tokens), learned.total())
+        assert np.isclose(got[k].base_score, sum(np.log10((learned[t] + 0.5) / total) for t in tokens))
+        assert np.isfinite(got[k].score) and got[k].score <= 0
+
+
 def test_licenses(docs):
     got = by_id(licenses.scan_licenses(docs))
     assert (got[4].base_labels, got[4].first_word, got[4].score) == ("mit", 0, 1.0)
@@ -197,7 +230,7 @@ def test_licenses(docs):
 
 def test_lattice_sums_over_all_cuts():
     lattice = lattice_lm.Lattice([b" a", b"b", b"ab", b" ab", b" "], np.log([0.2, 0.3, 0.1, 0.15, 0.25]))
-    assert np.allclose(10 ** lattice.words([b"ab", b"a"]), [0.2 * 0.3 + 0.15, 0.2])
+    assert np.allclose(10 ** lattice.words([b"ab", b"a"]), [0.2 * 0.3 + 0.15 + 0.25 * 0.1, 0.2])
 
 
 def test_held_out_accuracy(spark, sf001):

@@ -1,21 +1,23 @@
 """Near-duplicate texts by ProbMinHash, banding and exact verification.
 
-A text is its set of runs of ``SHINGLE`` words (A-Z in lower case); how often
-a run occurs doesn't count. Every run sends arrivals of a Poisson process with
-the same rate; each arrival picks a register, and the earliest one wins it.
-Runs stop sending once they are later than all registers of their text. Two
-texts share a register's winner with a probability of the Jaccard similarity
-of their sets, so texts that agree on a band of registers are candidates.
+A text is its runs of ``SHINGLE`` words (A-Z in lower case), weighted by how
+often they occur: each occurrence sends arrivals of a Poisson process, which
+add up to a rate of the run's weight. Each arrival picks a register, and the
+earliest one wins it. Occurrences stop sending once they are later than all
+registers of their text. Two texts share a register's winner with a probability
+of their weighted Jaccard similarity (the sum of the lesser weights over that of
+the greater), so texts that agree on a band of registers are candidates. The
+same similarity decides on links.
 
 Equal texts count as one. In each bucket, however large, texts are first
 compared with its ``CENTRES`` most connected members; the most connected text
 of a family of copies is the one that the others derive from. A candidate pair
-becomes a link if its sets of runs have a Jaccard similarity of ``SIMILAR`` or
-more. In buckets whose texts aren't all linked by then, each text outside the
-largest class is compared with all members, by registers and in blocks of
-about ``BLOCK`` texts, so no candidate is left out and pairs are only emitted
-if they are close. A family of copies thus costs as much as its rows; only
-texts that share a bucket and are no copies cost one comparison a pair. Linked texts form a class; its smallest
+becomes a link if its similarity is ``SIMILAR`` or more. In buckets whose texts
+aren't all linked by then, each text outside the largest class is compared, in
+blocks of about ``BLOCK`` texts, with all members that share one of its rarest
+runs: texts that are similar enough must share one among the rarest fifth of
+both, whatever else they have in common. So no link is lost, and a passage that
+many texts share makes no pairs. Linked texts form a class; its smallest
 ``doc_id`` names it and stays (null ids come last).
 
 Null texts count as empty. Texts of fewer words than a run are one run; texts
@@ -36,6 +38,8 @@ from tierflow.llm.hashing import SMALL_SLICE, SPACED_LOWER, Slice, mix, slices,
 
 SHINGLE, SIMILAR = 5, 0.8
 BANDS, ROWS, CENTRES, BLOCK = 24, 5, 3, 1000
+#: How often runs occur is counted for groups of them, so many that frequent ones stand out.
+GROUPS = 1 << 16
 REGISTERS = BANDS * ROWS
 
 #: Pairs whose registers agree this much less than ``SIMILAR`` (five standard errors) aren't verified.
@@ -43,15 +47,20 @@ LEAST_ESTIMATE = SIMILAR - 5 * (SIMILAR * (1 - SIMILAR) / REGISTERS) ** 0.5
 
 
 def shingles(s: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Document and 48-bit hash of the distinct runs of words of a slice, in this order."""
+    """Document and 48-bit hash of the runs of words of a slice, in this order; repeats of a run have hashes of their own."""
     run, at = s.windows(SHINGLE)
     doc = np.searchsorted(s.first, at, "right") - 1
     words = np.diff(s.first)
     for n in range(1, SHINGLE):
         short = np.flatnonzero(words == n)
         run, doc = np.concatenate([run, window_hashes(s.word, s.first[short], n)]), np.concatenate([doc, short])
-    keys = np.unique((doc.astype(np.uint64) << np.uint64(48)) | (run >> np.uint64(16)))
-    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1)
+    keys = np.sort((doc.astype(np.uint64) << np.uint64(48)) | (run >> np.uint64(16)))
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))[: len(keys)]
+    repeat = np.arange(len(keys)) - np.repeat(first, np.diff(first, append=len(keys)))
+    doc, run = (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1)
+    again = repeat > 0
+    run[again] = mix(run[again] + repeat[again].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(16)
+    return doc, run
 
 
 def prob_minhash(doc: np.ndarray, run: np.ndarray, docs: int) -> np.ndarray:
@@ -98,16 +107,21 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _close_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the registers of all texts of one block with all of another, if their classes differ."""
+    """Compare the registers of texts of two blocks that share a rare run, if their classes differ."""
     for batch in batches:
         for row in batch.to_pylist():
             node, root, size = (np.array([x[c] for x in row["members"]], np.int64) for c in ("node", "root", "size"))
             signs = np.frombuffer(b"".join(x["signs"] for x in row["members"]), np.uint8).reshape(-1, REGISTERS)
+            rare = [np.frombuffer(x["rare"], np.uint32) for x in row["members"]]
+            owner, rare = np.repeat(np.arange(len(rare)), [len(r) for r in rare]), np.concatenate(rare)
+            order = np.argsort(rare)
+            owner, rare = owner[order], rare[order]
             close = [np.empty((2, 0), np.int64)]
             for x in row["apart"]:
-                agree = (signs == np.frombuffer(x["signs"], np.uint8)).mean(1)
-                fits = np.minimum(size, x["size"]) >= SIMILAR * np.maximum(size, x["size"])  # no similar sets differ more in size
-                near = node[fits & (agree >= LEAST_ESTIMATE) & (root != x["root"])]
+                low, high = (np.searchsorted(rare, np.frombuffer(x["rare"], np.uint32), side) for side in ("left", "right"))
+                at = np.unique(np.concatenate([owner[:0], *(owner[i:j] for i, j in zip(low, high) if i < j)]))
+                at = at[(root[at] != x["root"]) & (np.minimum(size[at], x["size"]) >= SIMILAR * np.maximum(size[at], x["size"]))]
+                near = node[at[(signs[at] == np.frombuffer(x["signs"], np.uint8)).mean(1) >= LEAST_ESTIMATE]]
                 close.append(np.stack([np.minimum(near, x["node"]), np.maximum(near, x["node"])]))
             yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.concatenate(close, axis=1)], ["a", "b"])
 
@@ -132,6 +146,31 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _run_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(GROUPS, np.int64)
+    for batch in batches:
+        total += np.bincount(np.frombuffer(b"".join(batch["runs"].to_pylist()), np.uint32) % GROUPS, minlength=GROUPS)
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["group", "n"])
+
+
+def rarest_runs(runs: DataFrame) -> DataFrame:
+    """Of each text, so many of its rarest runs that similar texts share one of them."""
+    counts = np.zeros(GROUPS, np.int64)
+    for row in runs.select("runs").mapInArrow(_run_groups, "group long, n long").groupBy("group").agg(F.sum("n").alias("n")).collect():  # GROUPS at most
+        counts[row.group] = row.n
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for x in batch["runs"]:
+                x = np.frombuffer(x.as_buffer(), np.uint32)
+                out.append(x[np.lexsort((x, counts[x % GROUPS]))][: len(x) - int(np.ceil(SIMILAR * len(x) - 1e-9)) + 1].tobytes())
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(out, pa.binary())], ["node", "rare"])
+
+    return runs.mapInArrow(chosen, "node long, rare binary")
+
+
 def crowds(prints: DataFrame) -> DataFrame:
     """The buckets that several texts share."""
     rows = prints.select("node", F.explode("bands").alias("bucket")).distinct()
@@ -153,17 +192,19 @@ def close_to_centres(crowd: DataFrame, centres: DataFrame, signs: DataFrame) ->
     return both_sides(pairs, signs, "signs").mapInArrow(_agreeing, "a long, b long")
 
 
-def close_in_crowds(crowd: DataFrame, centres: DataFrame, roots: DataFrame, signs: DataFrame) -> DataFrame:
+def close_in_crowds(docs: DataFrame, prints: DataFrame, crowd: DataFrame, centres: DataFrame, roots: DataFrame, signs: DataFrame) -> DataFrame:
     """Such pairs of the texts of a bucket that are neither centres nor linked by them."""
     rest = crowd.where(F.col("count") > CENTRES + 1).join(centres.withColumnRenamed("centre", "node"), ["bucket", "node"], "left_anti")
     rest = stored(rest.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")), "rest")
     largest = rest.groupBy("bucket", "root").count().groupBy("bucket").agg(
         F.max(F.struct("count", "root"))["root"].alias("largest"), F.sum("count").alias("texts"), F.count("*").alias("classes")).where("classes > 1")
     block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("texts") / BLOCK))
-    rest = stored(rest.join(largest, "bucket").join(signs, "node").withColumn("block", block), "crowds")
+    rest = stored(rest.join(largest, "bucket"), "unlinked")
+    rare = rarest_runs(run_sets(docs, prints, rest.select("node").distinct()))
+    rest = stored(rest.join(signs, "node").join(rare, "node").withColumn("block", block), "crowds")
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("bucket", F.col("block").alias(f"{name}_block")).agg(F.collect_list(F.struct("node", "root", "signs", "size")).alias(name))
+        return rows.groupBy("bucket", F.col("block").alias(f"{name}_block")).agg(F.collect_list(F.struct("node", "root", "signs", "rare", "size")).alias(name))
 
     both = blocks(rest, "members").join(blocks(rest.where("root <> largest"), "apart"), "bucket")
     dealt = both.repartition("bucket", "members_block", "apart_block").select("members", "apart")
@@ -181,13 +222,16 @@ def similar(docs: DataFrame, prints: DataFrame, close: DataFrame) -> DataFrame:
     close = stored(close, "candidates")
     if close.isEmpty():
         return close
-    asked = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    # the sets come from one copy of each text
+    runs = run_sets(docs, prints, close.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    return stored(both_sides(close, runs, "runs").mapInArrow(_verified, "a long, b long"), "verified")
+
+
+def run_sets(docs: DataFrame, prints: DataFrame, asked: DataFrame) -> DataFrame:
+    """The runs of the texts asked for, taken from one copy of each."""
     copies = prints.join(asked, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("copy"))
     texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("node"), whole_text().alias("text"))
     copy = texts.join(small_side(stored(copies, "copies"), 32), "node").where(F.col("doc_id").eqNullSafe(F.col("copy")))
-    runs = stored(copy.select("node", "text").mapInArrow(_sets, "node long, runs binary"), "runs").dropDuplicates(["node"])
-    return stored(both_sides(close, runs, "runs").mapInArrow(_verified, "a long, b long"), "verified")
+    return stored(copy.select("node", "text").mapInArrow(_sets, "node long, runs binary"), "runs").dropDuplicates(["node"])
 
 
 def links(docs: DataFrame, prints: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -198,7 +242,7 @@ def links(docs: DataFrame, prints: DataFrame) -> tuple[DataFrame, DataFrame]:
     signs = stored(prints.join(met, "node", "left_semi").groupBy("node").agg(F.min("signs").alias("signs"), F.min("size").alias("size")), "signs")
     found = similar(docs, prints, close_to_centres(crowd, centres, signs))
     roots = components(found)
-    more = similar(docs, prints, close_in_crowds(crowd, centres, roots, signs))
+    more = similar(docs, prints, close_in_crowds(docs, prints, crowd, centres, roots, signs))
     if more.isEmpty():
         return found, roots
     found = found.union(more)
