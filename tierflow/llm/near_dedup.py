@@ -13,12 +13,12 @@ Equal texts count as one. In each bucket, however large, texts are first
 compared with its ``CENTRES`` most connected members; the most connected text
 of a family of copies is the one that the others derive from. A candidate pair
 becomes a link if its similarity is ``SIMILAR`` or more. In buckets whose texts
-aren't all linked by then, each text outside the largest class is compared, in
-blocks of about ``BLOCK`` texts, with all members that share one of its rarest
-runs: texts that are similar enough must share one among the rarest fifth of
-both, whatever else they have in common. So no link is lost, and a passage that
-many texts share makes no pairs. Linked texts form a class; its smallest
-``doc_id`` names it and stays (null ids come last).
+aren't all linked by then, each text outside the largest class is compared with
+all members, in blocks of about ``BLOCK`` texts, by the runs that they share. A
+block gives only the links that join its classes, so however many texts have a
+passage in common or copy each other, links never outnumber texts and blocks,
+and no class is cut. Linked texts form a class; its smallest ``doc_id`` names it
+and stays (null ids come last).
 
 Null texts count as empty. Texts of fewer words than a run are one run; texts
 without words are linked to equal texts only. An empty table gives no rows.
@@ -38,8 +38,8 @@ from tierflow.llm.hashing import SMALL_SLICE, SPACED_LOWER, Slice, mix, slices,
 
 SHINGLE, SIMILAR = 5, 0.8
 BANDS, ROWS, CENTRES, BLOCK = 24, 5, 3, 1000
-#: How often runs occur is counted for groups of them, so many that frequent ones stand out.
-GROUPS = 1 << 16
+#: Blocks hold less text where it is long.
+BLOCK_BYTES = 4 << 20
 REGISTERS = BANDS * ROWS
 
 #: Pairs whose registers agree this much less than ``SIMILAR`` (five standard errors) aren't verified.
@@ -81,7 +81,7 @@ def prob_minhash(doc: np.ndarray, run: np.ndarray, docs: int) -> np.ndarray:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash for each band, a byte for each register, and the number of distinct runs."""
+    """A hash for each band, and a byte for each register."""
     for batch in batches:
         for s in slices(batch["text"], SPACED_LOWER, SMALL_SLICE):
             doc, run = shingles(s)
@@ -93,9 +93,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             signs = [x.tobytes() for x in (mix(winner) & np.uint64(255)).astype(np.uint8)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(s.at, s.docs), batch["node"].slice(s.at, s.docs),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(band[some].ravel().view(np.int64))), pa.array(signs, pa.binary()),
-                 pa.array(np.bincount(doc, minlength=s.docs), pa.int64())],
-                ["doc_id", "node", "bands", "signs", "size"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(band[some].ravel().view(np.int64))), pa.array(signs, pa.binary())],
+                ["doc_id", "node", "bands", "signs"])
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,24 +105,32 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
 
-def _close_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the registers of texts of two blocks that share a rare run, if their classes differ."""
+def _linked_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between texts of two blocks whose classes differ, as many as it takes to join these classes.
+
+    An index of the runs of one block gives what all its texts share with a text of the other.
+    """
     for batch in batches:
         for row in batch.to_pylist():
-            node, root, size = (np.array([x[c] for x in row["members"]], np.int64) for c in ("node", "root", "size"))
-            signs = np.frombuffer(b"".join(x["signs"] for x in row["members"]), np.uint8).reshape(-1, REGISTERS)
-            rare = [np.frombuffer(x["rare"], np.uint32) for x in row["members"]]
-            owner, rare = np.repeat(np.arange(len(rare)), [len(r) for r in rare]), np.concatenate(rare)
-            order = np.argsort(rare)
-            owner, rare = owner[order], rare[order]
-            close = [np.empty((2, 0), np.int64)]
+            node, group = (np.array([x[c] for x in row["members"]], np.int64) for c in ("node", "root"))
+            runs = [np.frombuffer(x["runs"], np.uint32) for x in row["members"]]
+            size = np.array([len(r) for r in runs])
+            owner, runs = np.repeat(np.arange(len(size)), size), np.concatenate(runs)
+            order = np.argsort(runs)
+            owner, runs = owner[order], runs[order]
+            joined, links = {}, [np.empty((2, 0), np.int64)]
             for x in row["apart"]:
-                low, high = (np.searchsorted(rare, np.frombuffer(x["rare"], np.uint32), side) for side in ("left", "right"))
-                at = np.unique(np.concatenate([owner[:0], *(owner[i:j] for i, j in zip(low, high) if i < j)]))
-                at = at[(root[at] != x["root"]) & (np.minimum(size[at], x["size"]) >= SIMILAR * np.maximum(size[at], x["size"]))]
-                near = node[at[(signs[at] == np.frombuffer(x["signs"], np.uint8)).mean(1) >= LEAST_ESTIMATE]]
-                close.append(np.stack([np.minimum(near, x["node"]), np.maximum(near, x["node"])]))
-            yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.concatenate(close, axis=1)], ["a", "b"])
+                own, root = np.frombuffer(x["runs"], np.uint32), x["root"]
+                while root in joined:
+                    root = joined[root]
+                low, high = (np.searchsorted(runs, own, side) for side in ("left", "right"))
+                shared = np.bincount(np.concatenate([owner[:0], *(owner[i:j] for i, j in zip(low, high) if i < j)]), minlength=len(size))
+                near = np.flatnonzero((shared > 0) & (shared >= SIMILAR * (size + len(own) - shared)) & (group != root))
+                others, at = np.unique(group[near], return_index=True)
+                group[np.isin(group, others)] = root
+                joined |= dict.fromkeys(others.tolist(), root)
+                links.append(np.stack([np.minimum(node[near[at]], x["node"]), np.maximum(node[near[at]], x["node"])]))
+            yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.concatenate(links, axis=1)], ["a", "b"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,31 +153,6 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _run_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(GROUPS, np.int64)
-    for batch in batches:
-        total += np.bincount(np.frombuffer(b"".join(batch["runs"].to_pylist()), np.uint32) % GROUPS, minlength=GROUPS)
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["group", "n"])
-
-
-def rarest_runs(runs: DataFrame) -> DataFrame:
-    """Of each text, so many of its rarest runs that similar texts share one of them."""
-    counts = np.zeros(GROUPS, np.int64)
-    for row in runs.select("runs").mapInArrow(_run_groups, "group long, n long").groupBy("group").agg(F.sum("n").alias("n")).collect():  # GROUPS at most
-        counts[row.group] = row.n
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for x in batch["runs"]:
-                x = np.frombuffer(x.as_buffer(), np.uint32)
-                out.append(x[np.lexsort((x, counts[x % GROUPS]))][: len(x) - int(np.ceil(SIMILAR * len(x) - 1e-9)) + 1].tobytes())
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(out, pa.binary())], ["node", "rare"])
-
-    return runs.mapInArrow(chosen, "node long, rare binary")
-
-
 def crowds(prints: DataFrame) -> DataFrame:
     """The buckets that several texts share."""
     rows = prints.select("node", F.explode("bands").alias("bucket")).distinct()
@@ -192,23 +174,23 @@ def close_to_centres(crowd: DataFrame, centres: DataFrame, signs: DataFrame) ->
     return both_sides(pairs, signs, "signs").mapInArrow(_agreeing, "a long, b long")
 
 
-def close_in_crowds(docs: DataFrame, prints: DataFrame, crowd: DataFrame, centres: DataFrame, roots: DataFrame, signs: DataFrame) -> DataFrame:
-    """Such pairs of the texts of a bucket that are neither centres nor linked by them."""
+def linked_in_crowds(docs: DataFrame, prints: DataFrame, crowd: DataFrame, centres: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links of the texts of a bucket that are neither centres nor linked by them."""
     rest = crowd.where(F.col("count") > CENTRES + 1).join(centres.withColumnRenamed("centre", "node"), ["bucket", "node"], "left_anti")
     rest = stored(rest.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")), "rest")
     largest = rest.groupBy("bucket", "root").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"), F.sum("count").alias("texts"), F.count("*").alias("classes")).where("classes > 1")
-    block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("texts") / BLOCK))
+        F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("classes")).where("classes > 1")
     rest = stored(rest.join(largest, "bucket"), "unlinked")
-    rare = rarest_runs(run_sets(docs, prints, rest.select("node").distinct()))
-    rest = stored(rest.join(signs, "node").join(rare, "node").withColumn("block", block), "crowds")
+    rest = stored(rest.join(run_sets(docs, prints, rest.select("node").distinct()), "node"), "crowds")
+    sizes = rest.groupBy("bucket").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.length("runs")) / BLOCK_BYTES)).alias("blocks"))
+    rest = rest.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("node", "bucket"), F.greatest("blocks", F.lit(1))))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("bucket", F.col("block").alias(f"{name}_block")).agg(F.collect_list(F.struct("node", "root", "signs", "rare", "size")).alias(name))
+        return rows.groupBy("bucket", F.col("block").alias(f"{name}_block")).agg(F.collect_list(F.struct("node", "root", "runs")).alias(name))
 
     both = blocks(rest, "members").join(blocks(rest.where("root <> largest"), "apart"), "bucket")
     dealt = both.repartition("bucket", "members_block", "apart_block").select("members", "apart")
-    return dealt.mapInArrow(_close_in_blocks, "a long, b long").distinct()
+    return stored(dealt.mapInArrow(_linked_in_blocks, "a long, b long").distinct(), "crowd-links")
 
 
 def both_sides(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -239,10 +221,10 @@ def links(docs: DataFrame, prints: DataFrame) -> tuple[DataFrame, DataFrame]:
     crowd = crowds(prints)
     centres = most_connected(crowd)
     met = crowd.select("node").distinct()
-    signs = stored(prints.join(met, "node", "left_semi").groupBy("node").agg(F.min("signs").alias("signs"), F.min("size").alias("size")), "signs")
+    signs = stored(prints.join(met, "node", "left_semi").groupBy("node").agg(F.min("signs").alias("signs")), "signs")
     found = similar(docs, prints, close_to_centres(crowd, centres, signs))
     roots = components(found)
-    more = similar(docs, prints, close_in_crowds(docs, prints, crowd, centres, roots, signs))
+    more = linked_in_crowds(docs, prints, crowd, centres, roots)
     if more.isEmpty():
         return found, roots
     found = found.union(more)
@@ -271,7 +253,7 @@ def components(edges: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: its class (the ``doc_id`` that stays), the links found for its text, and whether it stays."""
     texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("node"), whole_text().alias("text"))
-    prints = stored(texts.mapInArrow(_signed, "doc_id long, node long, bands array<long>, signs binary, size long"), "signatures")
+    prints = stored(texts.mapInArrow(_signed, "doc_id long, node long, bands array<long>, signs binary"), "signatures")
     found, roots = links(docs, prints)
     degree = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     nodes = prints.groupBy("node").agg(F.min("doc_id").alias("least"))
