@@ -56,7 +56,10 @@ def climb(nodes):
     return nodes[0], ways
 
 
-def test_manifest_against_plain_hashing(spark, docs, rows):
+@pytest.mark.parametrize("more", [0, 700])  # 700: more leaves of one language than a stored row spans
+def test_manifest_against_plain_hashing(spark, rows, more):
+    rows = rows + [(1000 + i, f"text {i}", "bb", "s", i, i, "x") for i in range(more)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     order = sorted(rows, key=lambda r: (r[2] is not None, r[2] or "", r[0] is None, r[0] or 0, leaf_of(r)))
     trees = [[leaf_of(r) for r in group] for _, group in groupby(order, key=lambda r: r[2])]
     subroots = [climb(t)[0] for t in trees]

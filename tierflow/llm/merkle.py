@@ -30,7 +30,7 @@ from tierflow.llm.common import small_side, stored
 from tierflow.operators.ranking import null_safe_join, sequence_within
 
 #: Levels between a node's row and the ancestor that it links to.
-RISE = 6
+RISE = 8
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 #: Hashes are kept as bytes; a parent hashes their hexadecimal text.
@@ -41,18 +41,20 @@ _LAYERS = f"""aggregate(filter(sequence(1, {RISE}), s -> s <= rise), array(membe
     transform(sequence(0, (size(element_at(layers, -1)) - 1) div 2), i ->
         {_HASH.format("element_at(layers, -1)[2 * i] || coalesce(get(element_at(layers, -1), 2 * i + 1), x'')")})))"""
 
-#: What stands left and right of member ``i`` and its ancestors.
-_STEPS = f"""transform(filter(sequence(0, {RISE - 1}), s -> s < rise), s -> named_struct(
-    'left', if(shiftright(i, s) % 2 = 1, get(layers[s], shiftright(i, s) - 1), x''),
-    'right', if(shiftright(i, s) % 2 = 0, coalesce(get(layers[s], shiftright(i, s) + 1), x''), x'')))"""
+#: The neighbour of member ``i`` and of each of its ancestors; the last one of a level can be without.
+_OTHERS = f"transform(filter(sequence(0, {RISE - 1}), s -> s < rise), s -> get(layers[s], shiftright(i, s) ^ 1))"
+
+#: One of the siblings of a stored row, which stand in one string of bytes; ``has`` has a bit for each level with one.
+_SIBLING = "if(getbit(has, s) = 1, substring(others, 1 + 32 * bit_count(has & (shiftleft(1, s) - 1)), 32), x'')"
 
 _CLIMB = f"""
 WITH RECURSIVE climb(doc_id, leaf, home, tree, level, place, folded, siblings) AS (
     SELECT doc_id, leaf, tree, tree, 0, place, present, x'' FROM {{leaves}}
     UNION ALL
     SELECT doc_id, leaf, home, up_tree, up_level, up_place,
-           aggregate(steps, folded, (h, s) -> {_HASH.format("s.left || h || s.right")}),
-           aggregate(steps, siblings, (a, s) -> a || s.left || s.right)
+           aggregate(filter(sequence(0, {RISE - 1}), s -> s < rise), folded, (h, s) -> {_HASH.format(
+               f"if(getbit(place, s) = 1, {_SIBLING} || h, h || {_SIBLING})")}),
+           siblings || others
     FROM climb JOIN {{nodes}} AS node USING (tree, level, place)
 )
 SELECT doc_id, leaf, home AS tree, folded, siblings FROM (SELECT * FROM climb LIMIT ALL) WHERE tree = -1"""
@@ -100,7 +102,9 @@ def build_trees(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
         up = _rise(leaves, level)
         links.append(up.select("tree", F.lit(level).alias("level"), F.col("block"), "rise", "layers", "up_tree", "up_level", "up_place",
                                F.posexplode(F.col("layers")[0]).alias("i", "_")).select(
-            "tree", "level", (F.shiftleft("block", RISE) + F.col("i")).alias("place"), "up_tree", "up_level", "up_place", F.expr(_STEPS).alias("steps")))
+            "tree", "level", (F.shiftleft("block", RISE) + F.col("i")).alias("place"), "up_tree", "up_level", "up_place", "rise", F.expr(_OTHERS).alias("others")).withColumns({
+                "has": F.expr("aggregate(sequence(0, size(others)), 0, (a, s) -> a | if(get(others, s) is null, 0, shiftleft(1, s)))"),
+                "others": F.expr("aggregate(filter(others, x -> x is not null), x'', (a, x) -> a || x)")}))
         tops.append(up.where("done").select("tree", "hash"))
         leaves = up.where("not done").select("tree", "height", F.col("block").alias("place"), "hash")
         level += RISE
