@@ -41,18 +41,26 @@ def fill_complaint_nulls(spark: SparkSession, data_dir: str, value: str = "null"
 def full_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Full outer join on equal keys, without the key columns.
 
-    Rows with a NULL key match nothing. They are added after the join, so they
-    aren't shuffled for it, where all of them would meet in one task.
+    Spark cannot split a hot key of a full join over several tasks, but it can
+    split one on the left of a left join. So this is a left join, and the right
+    rows that match nothing are added to it. Rows with a NULL key match nothing
+    and stay out of the joins, where all of them would meet in one task. Both
+    sides are read several times: pass stored tables, and the side with hot
+    keys as ``left``.
     """
-    out = left.where(F.col(left_key).isNotNull()).join(
-        right.where(F.col(right_key).isNotNull()), F.col(left_key) == F.col(right_key), "full")
-    for side, key in ((left, left_key), (right, right_key)):
-        out = out.unionByName(side.where(F.col(key).isNull()), allowMissingColumns=True)
+    keyed_left, keyed_right = left.where(F.col(left_key).isNotNull()), right.where(F.col(right_key).isNotNull())
+    same = F.col(left_key) == F.col(right_key)
+    out = keyed_left.join(keyed_right, same, "left")
+    for rows in (keyed_right.join(keyed_left.select(left_key).distinct(), same, "left_anti"),
+                 left.where(F.col(left_key).isNull()), right.where(F.col(right_key).isNull())):
+        out = out.unionByName(rows, allowMissingColumns=True)
     return out.drop(left_key, right_key)
 
 
 def full_join_on_id(complaints: DataFrame, banks: DataFrame) -> DataFrame:
-    return full_join(complaints.withColumn("_k", _join_key("cnpj_if")), banks.withColumn("_bk", _join_key("cnpj")), "_k", "_bk")
+    """Complaints and banks by canonical tax id; both are stored with their keys first."""
+    return full_join(materialize(complaints.withColumn("_k", _join_key("cnpj_if")), "complaints-by-id"),
+                     materialize(banks.withColumn("_bk", _join_key("cnpj")), "banks-by-id"), "_k", "_bk")
 
 
 def complaint_bank_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,20 +70,17 @@ def complaint_bank_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_join_on_id(complaints, banks)
 
 
-def full_join_on_name(employers: DataFrame, banks: DataFrame, employer_col: str = "nome",
-                      bank_col: str = "bank_key") -> DataFrame:
-    """Full outer join where the employer name equals the bank key exactly; NULL
-    or empty values never match."""
-    e = employers.withColumn("_ek", F.when(F.col(employer_col) != "", F.col(employer_col)))
-    b = banks.withColumn("_bk2", F.when(F.col(bank_col) != "", F.col(bank_col)))
-    return full_join(e, b, "_ek", "_bk2")
+def full_join_on_name(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
+    """Full outer join where two names are exactly equal; NULL or empty names never match."""
+    named = lambda df, name, key: materialize(df.withColumn(key, F.when(F.col(name) != "", F.col(name))), f"by-{name}")
+    return full_join(named(left, left_name, "_ln"), named(right, right_name, "_rn"), "_ln", "_rn")
 
 
 def employer_bank_name_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = conform_feeds(read_feeds(spark, data_dir)).select("employer_name", "nome")
     banks = current_banks(read_table(spark, data_dir, "bank_registry"))
     keyed = banks.select(name_key_literal("nome").alias("bank_key"), "cnpj", "segmento")
-    return full_join_on_name(feeds, keyed).select("employer_name", "nome", "bank_key", "cnpj", "segmento")
+    return full_join_on_name(feeds, keyed, "nome", "bank_key").select("employer_name", "nome", "bank_key", "cnpj", "segmento")
 
 
 def unify_outer(spark: SparkSession, data_dir: str, fill: str = "null") -> DataFrame:
@@ -94,10 +99,10 @@ def unify_outer(spark: SparkSession, data_dir: str, fill: str = "null") -> DataF
     banks = current_banks(read_table(spark, data_dir, "bank_registry")).select(
         "cnpj", F.col("nome").alias("nome_banco"))
     banks = banks.withColumn("bank_key", name_key_literal("nome_banco"))
-    first = materialize(full_join_on_id(complaints, banks), "complaints_and_banks")
+    first = full_join_on_id(complaints, banks)
     employer_cols = [c for c in FEED_COLUMNS if c not in ("source_file", "loaded_at", "cnpj")]
     employers = conform_feeds(read_feeds(spark, data_dir)).select(*employer_cols)
     employers = fill_text_nulls(employers, fill, keep=("nome",))
-    both = full_join_on_name(employers, first)
+    both = full_join_on_name(first, employers, "bank_key", "nome")
     out_cols = [*COMPLAINT_FIELDS, "cnpj", *employer_cols]
     return both.select(*[F.col(c).cast("string").alias(c) for c in out_cols]).distinct()
