@@ -66,7 +66,8 @@ def test_golomb_codes_round_trip():
         assert (exact_dedup.golomb_decode(first, bits, len(values), unary, rest) == values).all()
 
 
-def test_repeated_passages(docs, texts):
+def without_repeats(texts):
+    """Words, removed words and the rest of each text, from a set of all windows before it."""
     seen, want = set(), {}
     for k in sorted(texts):
         w = re.findall(r"[^\x20\x09-\x0D]+", texts[k] or "")
@@ -77,7 +78,26 @@ def test_repeated_passages(docs, texts):
                 gone[i:i + 20] = [True] * 20
             seen.add(run)
         want[k] = (len(w), sum(gone), " ".join(x for x, g in zip(w, gone) if not g))
-    assert {k: (r.n_words, r.n_removed, r.text) for k, r in by_id(repeated_passages.remove_repeated_passages(docs)).items()} == want
+    return want
+
+
+def test_repeated_passages(docs, texts):
+    got = by_id(repeated_passages.remove_repeated_passages(docs))
+    assert {k: (r.n_words, r.n_removed, r.text) for k, r in got.items()} == without_repeats(texts)
+
+
+def test_windows_around_a_common_line_are_spread(spark, monkeypatch):
+    # made-up texts that share a line, each time beside other words; every third is repeated whole
+    line = " ".join(f"line{i}" for i in range(12))
+    texts = {k: " ".join([*(f"a{k % 200}x{i}" for i in range(15)), line, *(f"b{k % 200}x{i}" for i in range(15))]) for k in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    monkeypatch.setattr(repeated_passages, "OWNER_WINDOWS", 200)
+    which, parts = repeated_passages.large_owners(docs, 64, 1 << 20)
+    assert len(which) == 1 and parts.min() > 1  # only the line's owner
+    monkeypatch.setattr(repeated_passages, "OWNER_BYTES", 2_000)
+    monkeypatch.setattr(repeated_passages, "OWNER_WINDOWS", 20)
+    got = by_id(repeated_passages.remove_repeated_passages(docs))
+    assert {k: (r.n_words, r.n_removed, r.text) for k, r in got.items()} == without_repeats(texts)
 
 
 def near_classes(texts):

@@ -6,7 +6,8 @@ their shorter runs of words, so that neighbouring edges of a text mostly share
 an owner. Tasks send each distinct edge once, with where it starts. Owners
 find where each edge first occurs; successive edges that repeat successive
 edges of one source are compacted into a path, first by owners, then for each
-document. Last, the words of each path are compared with those at its source
+document. Owners of far more windows than others, as a common line gives, are
+split by the hash of the window. Last, the words of each path are compared with those at its source
 by a second hash, and the words of the paths that hold are removed.
 
 An edge counts as earlier if it starts in a document with a smaller
@@ -31,6 +32,9 @@ from tierflow.llm.hashing import SPACED, slices, span_hashes, window_hashes
 WINDOW, SHORT = 20, 10
 #: Edges that a task gathers before it sends them, and bytes of text for each owner of edges.
 GATHERED, OWNER_BYTES = 600_000, 2 << 20
+#: An owner of more windows is split. At most ``MOST_SPLIT`` owners can be, so that every task can know them:
+#: in a corpus of more than their product, owners are split from a size that grows with it.
+OWNER_WINDOWS, MOST_SPLIT = 1 << 20, 1 << 22
 
 NO_ID = -(1 << 63)
 _PATHS = ["doc", "start", "n", "source", "source_start"]
@@ -48,6 +52,36 @@ def owners_of(word: np.ndarray, at: np.ndarray, owners: int) -> np.ndarray:
     return ((least * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)
 
 
+def window_counts(texts: DataFrame, owners: int) -> DataFrame:
+    """How many windows each owner would get."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for s in slices(batch["text"], SPACED):
+                _, at = s.windows(WINDOW)
+                owner, n = np.unique(owners_of(s.word, at, owners), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(owner.astype(np.int64)), pa.array(n)], ["owner", "n"])
+
+    return texts.mapInArrow(count, "owner long, n long").groupBy("owner").agg(F.sum("n").alias("n"))
+
+
+def large_owners(texts: DataFrame, owners: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The owners to split, in order, and into how many parts; ``words`` is at least the number of windows."""
+    most = max(OWNER_WINDOWS, words // MOST_SPLIT)
+    rows = window_counts(texts, owners).where(F.col("n") > most).orderBy("owner").collect()
+    return np.array([r.owner for r in rows], np.uint64), np.array([-(-r.n // most) for r in rows], np.uint64)
+
+
+def split_owners(owner: np.ndarray, edge: np.ndarray, owners: int, large: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Numbers of owners and, for the large ones, of the part that a window belongs to; equal windows stay together."""
+    which, parts = large
+    if not len(which):
+        return owner
+    at = np.minimum(np.searchsorted(which, owner), len(which) - 1)
+    part = np.where(which[at] == owner, (edge >> np.uint64(32)) * parts[at] >> np.uint64(32), np.uint64(0))
+    return owner + part * np.uint64(owners)
+
+
 def repeated(edge: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Of edges in order of doc and start: those that occur first, and paths of the others."""
     order = np.argsort(edge, kind="stable")
@@ -74,7 +108,7 @@ def _batch(columns: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], _PATHS)
 
 
-def _edges(owners: int):
+def _edges(owners: int, large: tuple[np.ndarray, np.ndarray]):
     """Messages to owners: edges in order, where runs of them start, and paths found within the task."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +131,7 @@ def _edges(owners: int):
                 rows.append((int(owner[part[0]]), edge[part].tobytes(), doc[part[runs]].tobytes(), start[part[runs]].astype(np.int32).tobytes(),
                              np.diff(runs, append=len(part)).astype(np.int32).tobytes(), None))
             rows[0] = (*rows[0][:-1], np.array(paths, np.int64).tobytes())
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 5])],
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 5])],
                                               ["owner", "edges", "docs", "starts", "lengths", "paths"])
 
         for batch in batches:
@@ -106,7 +140,8 @@ def _edges(owners: int):
                 edge, at = s.windows(WINDOW)
                 if len(at):
                     doc = np.searchsorted(s.first, at, "right") - 1
-                    held.append((edge, ids[s.at + doc], at - s.first[doc], owners_of(s.word, at, owners)))
+                    held.append((edge, ids[s.at + doc], at - s.first[doc],
+                                 split_owners(owners_of(s.word, at, owners), edge, owners, large)))
                 if sum(len(x[0]) for x in held) >= GATHERED:
                     yield flush()
         if held:
@@ -154,7 +189,8 @@ def repeated_paths(docs: DataFrame) -> DataFrame:
     """Passages that occur earlier: ``n`` successive windows from word ``start`` of ``doc``, and where their source starts."""
     texts = docs.select(_id().alias("doc"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    edges = texts.mapInArrow(_edges(-(-size // OWNER_BYTES) or 1), "owner int, edges binary, docs binary, starts binary, lengths binary, paths binary")
+    owners = -(-size // OWNER_BYTES) or 1
+    edges = texts.mapInArrow(_edges(owners, large_owners(texts, owners, size // 2)), "owner long, edges binary, docs binary, starts binary, lengths binary, paths binary")
     schema = ", ".join(f"{c} long" for c in _PATHS)
     pieces = edges.groupBy("owner").applyInArrow(_first_occurrences, schema)
     paths = stored(pieces.repartition("doc").sortWithinPartitions("doc", "start").mapInArrow(_compacted, schema), "paths")
