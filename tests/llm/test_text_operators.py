@@ -244,10 +244,39 @@ def test_every_text_has_a_finite_score(spark):
 
 def test_licenses(docs):
     got = by_id(licenses.scan_licenses(docs))
-    assert (got[4].base_labels, got[4].first_word, got[4].score) == ("mit", 0, 1.0)
+    assert (got[4].base_labels, got[4].first_word, got[4].score, got[4].quoted) == ("mit", 0, 1.0, "")
     assert all(r.n_base == 0 and r.labels == "" and r.first_word is None for k, r in got.items() if k != 4)
 
 
+def test_phrases_of_licenses_against_plain_search(spark):
+    # made-up texts of words that licence phrases consist of
+    rng = random.Random(3)
+    parts = ["under the MIT", "license", "Apache License,", "version", "2", "cc-by-nc", "cc", "by", "nc", "under", "the", "é"]
+    texts = {k: " ".join(rng.choices(parts, k=rng.randint(0, 60))) for k in range(80)} | {80: None}
+    got = by_id(licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)))
+    for k, text in texts.items():
+        w = words(text)
+        places = [(i, label) for label, phrase in licenses.PHRASES for i in range(len(w)) if w[i:i + len(phrase.split())] == phrase.split()]
+        at = [i for i, _ in places]
+        assert (got[k].n_words, got[k].n_base, got[k].first_word, got[k].last_word, got[k].base_labels) == (
+            len(w), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in places})))
+
+
+def test_quoted_license_texts(spark):
+    # licence texts whole, cut and with changed words, inside made-up prose; key phrases alone aren't a licence text
+    prose, want, texts = "some words about the weather in other places " * 40, {}, {}
+    for t in licenses.LICENSE_TEXTS:
+        w, key = t.text.split(), words(t.key_phrases[0])
+        changed = [x if i % 15 or x.lower().strip(".,") in " ".join(t.key_phrases).lower() else "extra " + x for i, x in enumerate(w)]
+        half = next(n for n in range(len(w) // 2, len(w) + 1) if " ".join(key) in " ".join(words(" ".join(w[:n]))))
+        for part in (w, changed, w[:half + 6]):
+            texts[len(texts)], want[len(want)] = f"{prose}{' '.join(part)} {prose}", t.label
+        texts[len(texts)], want[len(want)] = f"{prose}{t.key_phrases[0]} {prose}", ""
+    texts[len(texts)], want[len(want)] = " ".join(licenses.LICENSE_TEXTS[i].text for i in (0, 2)), "bsd,mit"
+    got = by_id(licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert {k: r.quoted for k, r in got.items()} == want
+
+
 def test_lattice_sums_over_all_cuts():
     lattice = lattice_lm.Lattice([b" a", b"b", b"ab", b" ab", b" "], np.log([0.2, 0.3, 0.1, 0.15, 0.25]))
     assert np.allclose(10 ** lattice.words([b"ab", b"a"]), [0.2 * 0.3 + 0.15 + 0.25 * 0.1, 0.2])

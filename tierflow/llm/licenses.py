@@ -1,19 +1,23 @@
 """Licence scan with a positional index of rare words.
 
-Each licence template is a short passage with a key phrase. Its rarest words
-in the corpus (highest inverse document frequency) are looked up in every
-text; where they agree on where the template would start, the key phrase must
-stand at its place word for word, and the share of the template's words that
-stand at theirs is the match's score.
-
-Null and empty texts have no words and no labels. Templates don't match
-across documents. An empty table gives no rows.
+The index holds the rarest word in the corpus (highest inverse document
+frequency) of each short stretch of every licence text, with its place there.
+The indexed words that a document has are looked up; where several of them
+agree on where a licence text would start, give or take ``SLACK`` words, that
+text may be quoted. Its key phrases that fall into the quoted part, at least
+one, must then stand there word for word, and the share of the part's words
+that stand near their places is the score. So cut and slightly reworded
+licence texts are found. Short names of licences are looked up by their
+rarest word and compared whole; they give labels, but aren't taken for a
+licence text.
+
+Null and empty texts have no words and no labels. Nothing matches across
+documents; repeated rows are judged alike. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,70 +26,76 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.common import read
 from tierflow.llm.hashing import ALNUM_LOWER, slices
+from tierflow.llm.license_texts import LICENSE_TEXTS, LicenseText
 
-#: Phrases that name a licence: label and words.
+#: Phrases that put something under a licence, all places of which are reported: label and words.
 PHRASES = [
     ("mit", "under the mit license"),
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
 
-#: Passages of licence texts and notices: label, passage, and the key phrase in it that must be there.
-PASSAGES = [
-    ("agpl", "gnu affero general public license", "affero general public license"),
-    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
-     "you may not use this file except in compliance with the license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-     "redistribution and use in source and binary forms"),
-    ("cc-by", "creative commons attribution", "creative commons attribution"),
-    ("epl", "eclipse public license", "eclipse public license"),
-    ("gpl", "gnu general public license", "gnu general public license"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-     "permission to use copy modify and or distribute this software"),
-    ("lgpl", "gnu lesser general public license", "lesser general public license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-     "permission is hereby granted free of charge"),
-    ("mpl", "mozilla public license", "mozilla public license"),
-    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+#: Names of other licences.
+NAMES = [
+    ("agpl", "gnu affero general public license"),
+    ("cc-by", "creative commons attribution"),
+    ("epl", "eclipse public license"),
+    ("gpl", "gnu general public license"),
+    ("lgpl", "gnu lesser general public license"),
+    ("mpl", "mozilla public license"),
 ]
 
-#: Rare words looked up for each template, and the share of a template's words that must match.
-RARE_WORDS, LEAST_SHARE = 3, 0.6
+#: One word is indexed for so many of a licence text, and so many indexed words must agree on its place.
+STRETCH, LEAST_WORDS = 8, 3
+#: By how many words a quoted word may be off its place, and the share of the quoted part's words that must be there.
+SLACK, LEAST_SHARE = 8, 0.7
 
 
 def hash_words(text: str) -> np.ndarray:
     return next(slices(pa.array([text]), ALNUM_LOWER)).word
 
 
-@dataclass
-class Template:
-    label: str
-    phrase: bool       # one of PHRASES
-    words: np.ndarray
-    key: slice         # the words of the key phrase
-    rare: list[int]    # places of the rarest words
-
-    @classmethod
-    def of(cls, label: str, text: str, key: str | None, documents: dict[int, int]) -> Template:
-        words, part = hash_words(text), text.split()
-        at = next(i for i in range(len(part)) if part[i:][: len((key or text).split())] == (key or text).split())
-        rare = sorted(range(len(words)), key=lambda i: (documents.get(int(words[i]), 0), i))[:RARE_WORDS]
-        return cls(label, key is None, words, slice(at, at + len((key or text).split())), rare)
-
-    def find(self, postings: dict[int, np.ndarray], word: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the template starts, and the share of its words that match there."""
-        starts, votes = np.unique(np.concatenate([postings[int(self.words[i])] - i for i in self.rare]), return_counts=True)
-        starts = starts[votes >= min(len(self.rare), 2)]
-        # the whole key phrase must lie in one document; what is missing at its edges counts as no match
-        doc = np.searchsorted(first, starts + self.key.start, "right") - 1
-        fits = (starts + self.key.start >= 0) & (starts + self.key.stop <= first[np.minimum(doc + 1, len(first) - 1)])
-        starts, doc = starts[fits], doc[fits]
-        at = starts[:, None] + np.arange(len(self.words))
-        inside = (at >= first[doc][:, None]) & (at < first[doc + 1][:, None])
-        same = inside & (word[np.clip(at, 0, len(word) - 1)] == self.words)
-        share = same.mean(1)
-        found = same[:, self.key].all(1) & (share >= LEAST_SHARE)
-        return starts[found], share[found]
+def places_of(phrase: np.ndarray, word: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Those of the given places in ``word`` where the whole phrase stands."""
+    starts = starts[(starts >= 0) & (starts + len(phrase) <= len(word))]
+    for i, w in enumerate(phrase):
+        starts = starts[word[starts + i] == w]
+    return starts
+
+
+class Quoted:
+    """A licence text as word hashes, with the places of its key phrases and of the words to index."""
+
+    def __init__(self, given: LicenseText, documents: dict[int, int]):
+        self.label, self.words = given.label, hash_words(given.text)
+        self.keys = []
+        for phrase in map(hash_words, given.key_phrases):
+            at = places_of(phrase, self.words, np.arange(len(self.words)))
+            if not len(at):
+                raise ValueError(f"a key phrase of {given.label} isn't in its text")
+            self.keys.append((int(at[0]), phrase))
+        rarity = [documents.get(int(w), 0) for w in self.words]
+        self.indexed = [min(range(i, min(i + STRETCH, len(rarity))), key=lambda j: (rarity[j], j)) for i in range(0, len(rarity), STRETCH)]
+
+    def score(self, word: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> float:
+        """How much of the quoted part a document has, or 0 if too little or a key phrase is missing.
+
+        ``places`` are those of indexed words in this text, and ``offsets`` where the text would start by each.
+        """
+        best = 0.0
+        for at, phrase in self.keys:
+            reach = np.arange(offsets.min() - SLACK, offsets.max() + SLACK + 1) + at
+            for start in places_of(phrase, word, reach) - at:
+                near = places[np.abs(offsets - start) <= SLACK]
+                if len(np.unique(near)) < min(LEAST_WORDS, len(self.indexed)):
+                    continue
+                part = np.arange(min(near.min(), at), max(near.max() + 1, at + len(phrase)))
+                inside = [(i, k) for i, k in self.keys if part[0] <= i and i + len(k) <= part[-1] + 1]
+                if all(len(places_of(k, word, start + i + np.arange(-SLACK, SLACK + 1))) for i, k in inside):
+                    there = (start + part)[:, None] + np.arange(-SLACK, SLACK + 1)
+                    same = (there >= 0) & (there < len(word)) & (word[np.clip(there, 0, len(word) - 1)] == self.words[part][:, None])
+                    best = max(best, float(same.any(1).mean()))
+        return best if best >= LEAST_SHARE else 0.0
 
 
 def document_frequencies(docs: DataFrame, words: np.ndarray) -> dict[int, int]:
@@ -106,42 +116,87 @@ def document_frequencies(docs: DataFrame, words: np.ndarray) -> dict[int, int]:
     return {r.word % (1 << 64): r.n for r in rows}
 
 
-def _scan(templates: list[Template]):
-    rare = np.unique([t.words[i] for t in templates for i in t.rare])
+class Index:
+    """Where the indexed words stand in licence texts, and the rarest word of each phrase."""
+
+    def __init__(self, texts: Sequence[LicenseText], documents: dict[int, int]):
+        self.texts = [Quoted(t, documents) for t in texts]
+        self.phrases = []
+        for given, base in ((PHRASES, True), (NAMES, False)):
+            for label, phrase in given:
+                words = hash_words(phrase)
+                self.phrases.append((label, base, words, min(range(len(words)), key=lambda i: (documents.get(int(words[i]), 0), i))))
+        postings = sorted((int(t.words[i]), n, i) for n, t in enumerate(self.texts) for i in t.indexed)
+        self.word = np.array([p[0] for p in postings], np.uint64)
+        self.text, self.place = (np.array([p[k] for p in postings], np.int64) for k in (1, 2))
+        self.rare = np.unique(np.concatenate([self.word, np.array([w[i] for _, _, w, i in self.phrases], np.uint64)]))
+
+    def named(self, s, hits: np.ndarray) -> Iterator[tuple[int, str, bool, int]]:
+        """Document, label, whether it is one of ``PHRASES``, and first word of each phrase found."""
+        for label, base, words, rarest in self.phrases:
+            starts = places_of(words, s.word, hits[s.word[hits] == words[rarest]] - rarest)
+            docs = np.searchsorted(s.first, starts, "right") - 1
+            whole = starts + len(words) <= s.first[docs + 1]
+            yield from ((doc, label, base, start) for doc, start in zip(docs[whole].tolist(), (starts - s.first[docs])[whole].tolist()))
+
+    def quoted(self, s, hits: np.ndarray) -> Iterator[tuple[int, str, float]]:
+        """Document, label and score of each licence text quoted."""
+        low, high = (np.searchsorted(self.word, s.word[hits], side) for side in ("left", "right"))
+        n = high - low
+        posting = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        at, text, place = np.repeat(hits, n), self.text[posting], self.place[posting]
+        doc = np.searchsorted(s.first, at, "right") - 1
+        order = np.lexsort((at - place, text, doc))
+        doc, text, place, offset = doc[order], text[order], place[order], (at - place)[order]
+        new = np.ones(len(doc), bool)
+        new[1:] = (np.diff(doc) != 0) | (np.diff(text) != 0) | (np.diff(offset) > SLACK)
+        bounds = np.append(np.flatnonzero(new), len(doc))
+        for i in np.flatnonzero(np.diff(bounds) >= min(LEAST_WORDS, *(len(t.indexed) for t in self.texts))):
+            some = slice(bounds[i], bounds[i + 1])
+            d, quoted = int(doc[bounds[i]]), self.texts[text[bounds[i]]]
+            score = quoted.score(s.word[s.first[d]: s.first[d + 1]], offset[some] - s.first[d], place[some])
+            if score:
+                yield d, quoted.label, score
+
+
+_RESULT = {"doc_id": "long", "n_words": "long", "n_base": "long", "first_word": "long", "last_word": "long", "base_labels": "string",
+           "labels": "string", "score": "double", "quoted": "string"}
+
+
+def _scan(index: Index):
+    joined = lambda labels: ",".join(sorted(set(labels)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in slices(batch["text"], ALNUM_LOWER):
-                at = np.minimum(np.searchsorted(rare, s.word), len(rare) - 1)
-                hits = np.flatnonzero(rare[at] == s.word)
-                postings = {int(w): hits[at[hits] == i] for i, w in enumerate(rare)}
-                found: dict[int, list[tuple[str, bool, int, float]]] = {}
-                for t in templates:
-                    starts, shares = t.find(postings, s.word, s.first)
-                    for start, share in zip(starts.tolist(), shares.tolist()):
-                        doc = int(np.searchsorted(s.first, start + t.key.start, "right")) - 1
-                        found.setdefault(doc, []).append((t.label, t.phrase, start - int(s.first[doc]), share))
+                hits = np.flatnonzero(index.rare[np.minimum(np.searchsorted(index.rare, s.word), len(index.rare) - 1)] == s.word)
+                names, texts = ([[] for _ in range(s.docs)] for _ in range(2))
+                for doc, *found in index.named(s, hits):
+                    names[doc].append(found)
+                for doc, *found in index.quoted(s, hits):
+                    texts[doc].append(found)
                 rows = []
-                for doc in range(s.docs):
-                    some = found.get(doc, [])
-                    base = [x for x in some if x[1]]
-                    rows.append((len(base), min((x[2] for x in base), default=None), max((x[2] for x in base), default=None),
-                                 ",".join(sorted({x[0] for x in base})), ",".join(sorted({x[0] for x in some})), max((x[3] for x in some), default=0.0)))
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64()]
+                for named, quoted in zip(names, texts):
+                    base = [start for _, is_base, start in named if is_base]
+                    rows.append((len(base), min(base, default=None), max(base, default=None), joined(x[0] for x in named if x[1]),
+                                 joined(x[0] for x in named + quoted), 1.0 if named else max((x[1] for x in quoted), default=0.0),
+                                 joined(x[0] for x in quoted)))
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64(), pa.string()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(s.at, s.docs), pa.array(np.diff(s.first)), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
-                    ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
+                    [batch["doc_id"].slice(s.at, s.docs), pa.array(np.diff(s.first)), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], list(_RESULT))
 
     return run
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
-    """For each document the licences it names or quotes, and the places of ``PHRASES`` in it, in words from 0."""
-    given = [(label, text, None) for label, text in PHRASES] + PASSAGES
-    documents = document_frequencies(docs, np.concatenate([hash_words(text) for _, text, _ in given]))
-    templates = [Template.of(label, text, key, documents) for label, text, key in given]
-    return docs.select("doc_id", "text").mapInArrow(
-        _scan(templates), "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
+def scan_licenses(docs: DataFrame, texts: Sequence[LicenseText] = LICENSE_TEXTS) -> DataFrame:
+    """For each document the licences it names or quotes (``labels``), those of ``texts`` that it quotes
+    (``quoted``), and the places of ``PHRASES`` in it, in words from 0.
+
+    Every task holds all of ``texts``, so they should stay below some thousands.
+    """
+    words = [hash_words(t) for t in [*(t.text for t in texts), *(phrase for _, phrase in PHRASES + NAMES)]]
+    index = Index(texts, document_frequencies(docs, np.concatenate(words)))
+    return docs.select("doc_id", "text").mapInArrow(_scan(index), ", ".join(f"{c} {kind}" for c, kind in _RESULT.items()))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
