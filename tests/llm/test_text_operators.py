@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierflow.llm import (decontamination, exact_dedup, language, lattice_lm, licenses, near_dedup, packing, quality,
+from tierflow.llm import (common, decontamination, exact_dedup, language, lattice_lm, licenses, near_dedup, packing, quality,
                           repeated_passages, token_files)
 from tierflow.llm.encoder import WordEncoder, leading_space_words, spaced_words
 
@@ -151,7 +151,9 @@ def test_one_of_near_copies_that_share_an_id_stays(spark):
     assert near_dedup.near_duplicates(docs).where("kept").count() == 3
 
 
-def test_decontamination(spark, docs, texts):
+@pytest.mark.parametrize("broadcast_bytes", [common.BROADCAST_BYTES, 0])
+def test_decontamination(spark, docs, texts, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(common, "BROADCAST_BYTES", broadcast_bytes)
     items = [(1, " ".join(words(texts[8])[20:60])), (2, "one"), (3, None), (4, " ".join(words(texts[8])[20:40]))]
     runs = {}
     for i, text in items:
