@@ -40,9 +40,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return materialize(df, label)
 
 
+def is_small(stored_rows: DataFrame, row_bytes: int) -> bool:
+    """Whether a stored table, whose rows are counted, may be broadcast."""
+    return stored_rows.count() * row_bytes <= BROADCAST_BYTES
+
+
 def small_side(stored_rows: DataFrame, row_bytes: int) -> DataFrame:
-    """Mark a stored table for broadcast if its size, which is counted, allows it; else Spark shuffles both sides."""
-    return F.broadcast(stored_rows) if stored_rows.count() * row_bytes <= BROADCAST_BYTES else stored_rows
+    """Mark a stored table for broadcast if its size allows it; else Spark shuffles both sides."""
+    return F.broadcast(stored_rows) if is_small(stored_rows, row_bytes) else stored_rows
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -4,9 +4,10 @@ Every run of ``WINDOW`` words of a benchmark item is a window (an item of
 fewer words is one window). Words are ordered by how rare they are in the
 corpus. A text that holds a window must hold its rarest word, so each window
 is looked up by that word alone; the word's place gives the only place where
-the window can start, which must fit the text's length. The windows that a
-text may hold are gathered, and their words are compared with those of the
-text, which is shuffled at most once for it, however large the benchmark is.
+the window can start, which must fit the text's length, and then the window's
+words are compared with those of the text. If the windows are too many to
+broadcast, those that a text may hold are gathered first, so that each text is
+shuffled at most once.
 
 Words are runs of digits, letters and characters beyond ASCII, with A-Z in
 lower case. Null and empty texts and items have no words; they are never hit
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import read, small_side, stored, whole_text
+from tierflow.llm.common import is_small, read, small_side, stored, whole_text
 
 WINDOW = 13
 #: A text is contaminated if at least one word in so many is hit.
@@ -68,26 +69,34 @@ def covered_words(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.struct(F.lit(0).alias("end"), F.lit(0).alias("total")), step, lambda state: state["total"])
 
 
-def possible_windows(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """For each text with a window's rarest word: its key, and the windows that fit there with where they would start."""
+def possible_windows(places: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows whose rarest word stands at a place of a text and that fit there, with where they would start."""
+    start = F.col("at") - F.col("place")
+    return places.join(index, "word").withColumn("start", start).where((start >= 0) & (start + F.size("window") <= F.col("n_words")))
+
+
+def gathered_windows(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """The same with the words of the texts, which take no part in the join by word."""
     rare = small_side(stored(index.select("word").distinct(), "rare-words"), 64)
-    texts = docs.select(row_key().alias("key"), words_of().alias("words"))
     places = texts.select("key", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word")).join(rare, "word")
-    fits = places.join(small_side(index, 1024), "word").where(
-        (F.col("at") >= F.col("place")) & (F.col("at") - F.col("place") + F.size("window") <= F.col("n_words")))
-    return fits.groupBy("key").agg(F.collect_set(F.struct((F.col("at") - F.col("place")).alias("start"), "window", "items")).alias("possible"))
+    gathered = stored(possible_windows(places, index).groupBy("key").agg(
+        F.collect_set(F.struct("start", "window", "items")).alias("possible")), "possible-windows")
+    return texts.join(gathered, "key").select("key", "words", F.explode("possible").alias("w")).select("key", "words", "w.*")
 
 
 def find_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """For each text with a window of the benchmark: its key, the words hit, and the items found."""
     windows = stored(item_windows(items), "windows")
     index = stored(rarest_words(windows, docs), "window-index")
-    possible = stored(possible_windows(docs, index), "possible-windows")
-    texts = docs.select(row_key().alias("key"), "text").join(possible, "key").select("key", "possible", words_of().alias("words"))
-    found = texts.select("key", "words", F.explode("possible").alias("w")).where(
-        F.expr("slice(words, w.start + 1, size(w.window)) = w.window")).select(
-        "key", F.struct("w.start", F.size("w.window").alias("n")).alias("span"), "w.items")
-    return found.groupBy("key").agg(F.collect_set("span").alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")).select(
+    texts = docs.select(row_key().alias("key"), words_of().alias("words"))
+    if is_small(index, 1024):
+        places = texts.select("key", "words", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
+        possible = possible_windows(places, F.broadcast(index))
+    else:
+        possible = gathered_windows(texts, index)
+    found = possible.where(F.expr("slice(words, start + 1, size(window)) = window"))
+    spans = found.select("key", F.struct("start", F.size("window").alias("n")).alias("span"), "items")
+    return spans.groupBy("key").agg(F.collect_set("span").alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")).select(
         "key", covered_words(F.col("spans")).cast("long").alias("n_hit"), F.array_sort("items").alias("items"))
 
 
