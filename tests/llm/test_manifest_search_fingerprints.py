@@ -82,6 +82,13 @@ def test_manifest_finds_changed_added_and_lost_rows(spark, docs):
     assert merkle.build_manifest(docs.limit(0)) is None
 
 
+def test_only_blocks_of_neighbours_climb(spark):
+    rows = spark.range(2_000).selectExpr("id doc_id", "'text ' || id text", "'aa' lang", "'s' source", "1L n_chars")
+    manifest = merkle.build_manifest(rows)
+    assert manifest.nodes.count() == 10  # eight of leaves, one above them, one of the languages
+    assert merkle.verify(rows, manifest).where("verified").count() == 2_000
+
+
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 

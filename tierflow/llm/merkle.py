@@ -6,11 +6,13 @@ one, up to the language's subroot; the subroots form the top tree in the same
 way, up to the root. The root alone is enough to check any row of the dataset
 with the siblings on its way.
 
-Nodes are stored as rows that link to an ancestor, with the siblings between:
-each row climbs ``RISE`` levels, so that a table of N rows is climbed in
-log2(N) / ``RISE`` joins. :func:`verify` lets a recursive query climb from
-every leaf of a later copy of the dataset to the root; on the way it appends
-the stored siblings and folds them with the leaf's present hash.
+Nodes are stored in blocks: a row holds up to 2 ** ``RISE`` neighbours with
+all levels between them and their common ancestor, and a link to the block of
+that ancestor. :func:`verify` lets a recursive query climb from each block of
+leaves to the root, which gives the siblings that its leaves share. Each row of
+a later copy of the dataset then joins its block, and its present hash is
+folded with all siblings on its way. So a row is moved a fixed number of times,
+however high the trees are, and only blocks climb.
 
 Null fields count as ``-``. Rows that share an id are told apart by the order
 of their leaves. A row that only one side has, the manifest or the dataset, is
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from tierflow.llm.common import small_side, stored
 from tierflow.operators.ranking import null_safe_join, sequence_within
 
-#: Levels between a node's row and the ancestor that it links to.
+#: Levels between the neighbours of a block and their common ancestor.
 RISE = 8
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -41,28 +43,26 @@ _LAYERS = f"""aggregate(filter(sequence(1, {RISE}), s -> s <= rise), array(membe
     transform(sequence(0, (size(element_at(layers, -1)) - 1) div 2), i ->
         {_HASH.format("element_at(layers, -1)[2 * i] || coalesce(get(element_at(layers, -1), 2 * i + 1), x'')")})))"""
 
-#: The neighbour of member ``i`` and of each of its ancestors; the last one of a level can be without.
-_OTHERS = f"transform(filter(sequence(0, {RISE - 1}), s -> s < rise), s -> get(layers[s], shiftright(i, s) ^ 1))"
-
-#: One of the siblings of a stored row, which stand in one string of bytes; ``has`` has a bit for each level with one.
-_SIBLING = "if(getbit(has, s) = 1, substring(others, 1 + 32 * bit_count(has & (shiftleft(1, s) - 1)), 32), x'')"
+#: The siblings of member ``place`` of a block and of its ancestors there, empty for the last one of a level without any.
+_WAY = f"""transform(filter(sequence(0, {RISE - 1}), s -> s < rise), s -> struct(
+    getbit(place, s) = 1 AS before,
+    coalesce(get(layers[s], cast(shiftright(place & {(1 << RISE) - 1}, s) ^ 1 AS int)), x'') AS hash))"""
 
 _CLIMB = f"""
-WITH RECURSIVE climb(doc_id, leaf, home, tree, level, place, folded, siblings) AS (
-    SELECT doc_id, leaf, tree, tree, 0, place, present, x'' FROM {{leaves}}
+WITH RECURSIVE climb(home, block, tree, level, place, way) AS (
+    SELECT tree, block, up_tree, up_level, up_place, cast(array() AS array<struct<before: boolean, hash: binary>>)
+    FROM {{nodes}} WHERE tree > 0 AND level = 0
     UNION ALL
-    SELECT doc_id, leaf, home, up_tree, up_level, up_place,
-           aggregate(filter(sequence(0, {RISE - 1}), s -> s < rise), folded, (h, s) -> {_HASH.format(
-               f"if(getbit(place, s) = 1, {_SIBLING} || h, h || {_SIBLING})")}),
-           siblings || others
-    FROM climb JOIN {{nodes}} AS node USING (tree, level, place)
+    SELECT home, climb.block, up_tree, up_level, up_place, way || {_WAY}
+    FROM climb JOIN {{nodes}} AS node
+    ON node.tree = climb.tree AND node.level = climb.level AND node.block = shiftright(place, {RISE})
 )
-SELECT doc_id, leaf, home AS tree, folded, siblings FROM (SELECT * FROM climb LIMIT ALL) WHERE tree = -1"""
+SELECT home AS tree, block, way FROM (SELECT * FROM climb LIMIT ALL) WHERE tree = -1"""
 
 
 @dataclass
 class Manifest:
-    """``leaves``: a row for each document. ``nodes``: links upwards. ``trees``: each language's subroot."""
+    """``leaves``: a row for each document. ``nodes``: blocks of neighbours, each with a link upwards. ``trees``: each language's subroot."""
 
     leaves: DataFrame
     nodes: DataFrame
@@ -96,19 +96,15 @@ def _rise(nodes: DataFrame, level: int) -> DataFrame:
 
 
 def build_trees(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Link rows of the trees over ``leaves`` (``tree``, ``place`` from 0, ``height``, ``hash``), and each tree's top hash."""
-    links, tops, level = [], [], 0
+    """Blocks of the trees over ``leaves`` (``tree``, ``place`` from 0, ``height``, ``hash``), and each tree's top hash."""
+    blocks, tops, level = [], [], 0
     while not leaves.isEmpty():
         up = _rise(leaves, level)
-        links.append(up.select("tree", F.lit(level).alias("level"), F.col("block"), "rise", "layers", "up_tree", "up_level", "up_place",
-                               F.posexplode(F.col("layers")[0]).alias("i", "_")).select(
-            "tree", "level", (F.shiftleft("block", RISE) + F.col("i")).alias("place"), "up_tree", "up_level", "up_place", "rise", F.expr(_OTHERS).alias("others")).withColumns({
-                "has": F.expr("aggregate(sequence(0, size(others)), 0, (a, s) -> a | if(get(others, s) is null, 0, shiftleft(1, s)))"),
-                "others": F.expr("aggregate(filter(others, x -> x is not null), x'', (a, x) -> a || x)")}))
+        blocks.append(up.select("tree", F.lit(level).alias("level"), "block", "rise", "layers", "up_tree", "up_level", "up_place"))
         tops.append(up.where("done").select("tree", "hash"))
         leaves = up.where("not done").select("tree", "height", F.col("block").alias("place"), "hash")
         level += RISE
-    return reduce(DataFrame.unionByName, links), reduce(DataFrame.unionByName, tops)
+    return reduce(DataFrame.unionByName, blocks), reduce(DataFrame.unionByName, tops)
 
 
 def _height(count: str) -> Column:
@@ -130,7 +126,7 @@ def build_manifest(docs: DataFrame) -> Manifest | None:
     subroots = stored(trees.select("tree", "lang").join(tops, "tree").withColumnRenamed("hash", "subroot"), "merkle-subroots")
     top = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("place"), F.col("subroot").alias("hash"))
     top_nodes, root = build_trees(top.withColumn("height", F.lit(languages)).withColumn("height", _height("height")))
-    return Manifest(leaves, stored(nodes.unionByName(top_nodes), "merkle-nodes"), subroots, bytes(root.first().hash))
+    return Manifest(leaves, nodes.unionByName(top_nodes), subroots, bytes(root.first().hash))
 
 
 def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
@@ -144,7 +140,13 @@ def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
     both = stored(known.join(present.withColumnsRenamed({"doc_id": "id", "copy": "n"}), F.expr("doc_id <=> id and copy = n"), "full").select(
         F.coalesce("doc_id", "id").alias("doc_id"), "tree", "place", "leaf", "present"), "merkle-present")
     paired = F.col("leaf").isNotNull() & F.col("present").isNotNull()
-    climbed = docs.sparkSession.sql(_CLIMB, leaves=both.where(paired), nodes=manifest.nodes)
+    ways = stored(docs.sparkSession.sql(_CLIMB, nodes=manifest.nodes), "merkle-ways")
+    blocks = manifest.nodes.where("tree > 0 and level = 0").select("tree", "block", "rise", "layers").join(ways, ["tree", "block"])
+    placed = both.where(paired).withColumn("block", F.shiftright("place", RISE)).join(blocks, ["tree", "block"])
+    climbed = placed.select("doc_id", "leaf", "tree", "present", F.expr(f"{_WAY} || way").alias("way")).select(
+        "doc_id", "leaf", "tree",
+        F.expr(f"aggregate(way, present, (h, x) -> {_HASH.format('if(x.before, x.hash || h, h || x.hash)')})").alias("folded"),
+        F.expr("aggregate(way, x'', (all, x) -> all || x.hash)").alias("siblings"))
     alone = both.where(~paired).select("doc_id", "leaf", "tree", F.lit(None).cast("binary").alias("folded"), F.lit(None).cast("binary").alias("siblings"))
     rows = climbed.unionByName(alone).join(small_side(manifest.trees.select("tree", "subroot"), 64), "tree", "left")
     root = F.lit(manifest.root)
