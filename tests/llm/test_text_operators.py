@@ -100,6 +100,15 @@ def test_windows_around_a_common_line_are_spread(spark, monkeypatch):
     assert {k: (r.n_words, r.n_removed, r.text) for k, r in got.items()} == without_repeats(texts)
 
 
+def test_only_large_owners_are_counted_in_rows(spark):
+    # made-up texts: one passage in all of them, beside words of their own
+    line = " ".join(f"line{i}" for i in range(60))
+    docs = spark.range(400).selectExpr("id doc_id", f"'{line} ' || array_join(transform(sequence(1, 60), i -> 'w' || id || 'x' || i), ' ') text").repartition(4)
+    size = docs.selectExpr("sum(octet_length(text))").first()[0]
+    rows = repeated_passages.window_counts(docs, 500, 2_000, size // 2).collect()
+    assert 0 < len(rows) < 50 and max(r.n for r in rows) >= 2_000
+
+
 def near_classes(texts):
     """The least id of each text's class, from comparing the weighted runs of all pairs."""
     sets = {k: Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if (w := words(v, r"[^\x20\x09-\x0D]+")) else Counter() for k, v in texts.items()}

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import read, small_side, stored, whole_text
+from tierflow.llm.common import read, stored, whole_text
 from tierflow.llm.hashing import SPACED, slices, span_hashes, window_hashes
 
 WINDOW, SHORT = 20, 10
@@ -36,6 +36,11 @@ GATHERED, OWNER_BYTES = 600_000, 2 << 20
 #: in a corpus of more than their product, owners are split from a size that grows with it.
 OWNER_WINDOWS, MOST_SPLIT = 1 << 20, 1 << 22
 
+#: Lists of spans are broadcast up to this size, so that texts needn't be shuffled to them.
+LIST_BYTES = 64 << 20
+#: A span is one number: its start, and in the lower bits how many windows it has.
+SPAN_BITS = 31
+
 NO_ID = -(1 << 63)
 _PATHS = ["doc", "start", "n", "source", "source_start"]
 
@@ -52,23 +57,30 @@ def owners_of(word: np.ndarray, at: np.ndarray, owners: int) -> np.ndarray:
     return ((least * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)
 
 
-def window_counts(texts: DataFrame, owners: int) -> DataFrame:
-    """How many windows each owner would get."""
+def window_counts(texts: DataFrame, owners: int, most: int, words: int) -> DataFrame:
+    """How many windows the larger owners would get.
+
+    Each task adds up its own counts. It leaves out owners that get less than half of ``most`` at its share of all
+    ``words``, so the counts are short by less than half of ``most``, and there are few rows however many owners there are.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, size = np.zeros(owners, np.int64), 0
         for batch in batches:
             for s in slices(batch["text"], SPACED):
                 _, at = s.windows(WINDOW)
-                owner, n = np.unique(owners_of(s.word, at, owners), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(owner.astype(np.int64)), pa.array(n)], ["owner", "n"])
+                counts += np.bincount(owners_of(s.word, at, owners).astype(np.int64), minlength=owners)
+                size += len(s.data)
+        owner = np.flatnonzero(counts > most * (size / 2 / words) / 2)
+        yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(counts[owner])], ["owner", "n"])
 
     return texts.mapInArrow(count, "owner long, n long").groupBy("owner").agg(F.sum("n").alias("n"))
 
 
 def large_owners(texts: DataFrame, owners: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The owners to split, in order, and into how many parts; ``words`` is at least the number of windows."""
+    """The owners to split, in order, and into how many parts; ``words`` is half the bytes of text, at least the number of windows."""
     most = max(OWNER_WINDOWS, words // MOST_SPLIT)
-    rows = window_counts(texts, owners).where(F.col("n") > most).orderBy("owner").collect()
+    rows = window_counts(texts, owners, most, max(1, words)).where(F.col("n") > most).orderBy("owner").collect()
     return np.array([r.owner for r in rows], np.uint64), np.array([-(-r.n // most) for r in rows], np.uint64)
 
 
@@ -171,13 +183,20 @@ def _id() -> F.Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
 
 
+def _span_lists(spans: DataFrame, label: str) -> DataFrame:
+    """The spans of each document in one row, marked for broadcast if all of them are small enough."""
+    lists = stored(spans.groupBy("doc").agg(F.collect_set(F.shiftleft("start", SPAN_BITS) + F.col("n")).alias("spans")), label)
+    size = lists.agg(F.sum(F.size("spans") * F.lit(8).cast("long") + 64)).first()[0] or 0
+    return F.broadcast(lists) if size <= LIST_BYTES else lists
+
+
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The second hash of the words of each asked span."""
     for batch in batches:
         for s in slices(batch["text"], SPACED):
             asked = batch["spans"].slice(s.at, s.docs)
             doc = np.repeat(np.arange(s.docs), asked.value_lengths().to_numpy())
-            start, n = (asked.flatten().field(k).to_numpy() for k in (0, 1))
+            start, n = np.divmod(asked.flatten().to_numpy(), 1 << SPAN_BITS)
             begin, end = s.first[doc] + start, s.first[doc] + start + n + WINDOW - 1
             fits = end <= s.first[doc + 1]
             value = span_hashes(s.word, begin[fits], end[fits])
@@ -194,9 +213,8 @@ def repeated_paths(docs: DataFrame) -> DataFrame:
     schema = ", ".join(f"{c} long" for c in _PATHS)
     pieces = edges.groupBy("owner").applyInArrow(_first_occurrences, schema)
     paths = stored(pieces.repartition("doc").sortWithinPartitions("doc", "start").mapInArrow(_compacted, schema), "paths")
-    ends = paths.select("doc", "start", "n").union(paths.select("source", "source_start", "n")).distinct()
-    asked = stored(ends.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("spans")), "spans")
-    values = stored(texts.join(small_side(asked, 128), "doc").mapInArrow(_spans, "doc long, start long, n long, value long").distinct(), "values")
+    ends = paths.select("doc", "start", "n").union(paths.select("source", F.col("source_start").alias("start"), "n"))
+    values = stored(texts.join(_span_lists(ends, "spans"), "doc").mapInArrow(_spans, "doc long, start long, n long, value long").distinct(), "values")
     there = values.select(F.col("doc").alias("source"), F.col("start").alias("source_start"), "n", "value")
     return paths.join(values, ["doc", "start", "n"]).join(there, ["source", "source_start", "n", "value"], "left_semi").select(*_PATHS)
 
@@ -208,7 +226,8 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = (text.as_buffer().to_pybytes()).split()  # splits at the same characters as SPACED
             gone = np.zeros(len(words) + 1, np.int64)
             for span in spans.as_py() or ():
-                gone[span["start"]: span["start"] + span["n"] + WINDOW - 1] = 1
+                start, n = divmod(span, 1 << SPAN_BITS)
+                gone[start: start + n + WINDOW - 1] = 1
             counts.append(len(words))
             removed.append(int(gone[:-1].sum()))
             texts.append(b" ".join(w for w, g in zip(words, gone) if not g) if removed[-1] else b" ".join(words))
@@ -218,9 +237,9 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Each document's ``text`` without the words that occur earlier, joined by spaces, and how many it had and lost."""
-    spans = repeated_paths(docs).groupBy("doc").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+    spans = _span_lists(repeated_paths(docs), "removed")
     texts = docs.select("doc_id", _id().alias("doc"), whole_text().alias("text"))
-    return texts.join(small_side(stored(spans, "removed"), 128), "doc", "left").select("doc_id", "text", "spans").mapInArrow(
+    return texts.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
         _kept, "doc_id long, n_words long, n_removed long, text string")
 
 
